@@ -19,4 +19,5 @@ def keep_first_by_key(df: DataFrame, key: str) -> DataFrame:
         return df.select(key).distinct()
     return (df.groupBy(key)
             .agg(F.min(F.struct(*rest)).alias("_winner"))
-            .select(key, *[F.col("_winner")[c].alias(c) for c in rest]))
+            .select(*[F.col(key) if c == key else F.col("_winner")[c].alias(c)
+                      for c in df.columns]))

@@ -3,31 +3,17 @@
 import pytest
 
 from ledgerlake import jobs
-from ledgerlake.plans import warehouse_sql as W
+from ledgerlake.plans.reference_sql import REFERENCE_SQL
 
 from .compare import assert_same_rows, duckdb_over
 
-CASES = {
-    "dim_date": (jobs.dim_date, W.DIM_DATE_SQL),
-    "dim_company": (jobs.dim_company, W.DIM_COMPANY_SQL),
-    "dim_supplier": (jobs.dim_supplier, W.DIM_SUPPLIER_SQL),
-    "dim_bank": (jobs.dim_bank, W.DIM_BANK_SQL),
-    "dim_staff": (jobs.dim_staff, W.DIM_STAFF_SQL),
-    "bank_tax_id_match": (jobs.bank_tax_id_match, W.BANK_TAX_ID_MATCH_SQL),
-    "fact_purchases": (jobs.fact_purchases, W.FACT_PURCHASES_SQL),
-    "fact_bank_payments": (jobs.fact_bank_payments, W.FACT_BANK_PAYMENTS_SQL),
-    "fiscal_monthly": (jobs.fiscal_monthly, W.FISCAL_MONTHLY_SQL),
-    "sales_daily": (jobs.sales_daily, W.SALES_DAILY_SQL),
-    "fact_fiscal": (jobs.fact_fiscal, W.FACT_FISCAL_SQL),
-}
-
 
 @pytest.fixture(scope="module")
 def con(sf_dir):
     return duckdb_over(sf_dir)
 
 
-@pytest.mark.parametrize("name", sorted(CASES))
+@pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
 def test_matches_reference_sql(spark, sf_dir, con, name):
-    job, sql = CASES[name]
-    assert_same_rows(job(spark, sf_dir), con, sql)
+    job = getattr(jobs, name)
+    assert_same_rows(job(spark, sf_dir), con, REFERENCE_SQL[name])
