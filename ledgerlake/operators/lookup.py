@@ -6,6 +6,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+# Row bound below which a lookup side is broadcast after counting it.
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
+
+    The count runs on ``df`` alone (typically a small aggregate), so the large
+    side of the join is never shuffled when the lookup fits in memory; above
+    the bound the join stays a shuffle join, where adaptive execution splits
+    skewed keys.
+    """
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+
+
 def insert_new_keys(rows: DataFrame, target: DataFrame | None, key: str) -> DataFrame:
     """Rows whose ``key`` is not yet present in ``target`` (``INSERT IGNORE``)."""
     if target is None:

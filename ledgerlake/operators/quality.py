@@ -14,14 +14,23 @@ def duplicate_keys(df: DataFrame, table: str, key: str) -> DataFrame:
     """Non-null key values held by two or more rows.
 
     Columns: table_name, key_value, occurrences, identical (all rows equal).
+    Only the key column is shuffled to find repeated keys; whole rows are
+    compared just for those keys (``min`` and ``max`` of the row agree
+    exactly when all its rows are equal).
     """
-    copies = df.where(F.col(key).isNotNull()).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-    return (copies.groupBy(key)
-            .agg(F.sum("_n").alias("occurrences"), F.count(F.lit(1)).alias("_variants"))
-            .where(F.col("occurrences") > 1)
-            .select(F.lit(table).alias("table_name"), F.col(key).cast("bigint").alias("key_value"),
-                    F.col("occurrences").cast("bigint"),
-                    (F.col("_variants") == 1).alias("identical")))
+    from .lookup import broadcast_if_small
+    rest = [c for c in df.columns if c != key]
+    repeated = (df.where(F.col(key).isNotNull()).groupBy(key)
+                .agg(F.count(F.lit(1)).alias("occurrences"))
+                .where(F.col("occurrences") > 1))
+    rows = df.join(broadcast_if_small(repeated.select(key)), key, "left_semi")
+    row = F.struct(*rest) if rest else F.lit(0)
+    same = (rows.groupBy(key)
+            .agg(F.count(F.lit(1)).alias("occurrences"),
+                 F.min(row).eqNullSafe(F.max(row)).alias("identical")))
+    return same.select(F.lit(table).alias("table_name"),
+                       F.col(key).cast("bigint").alias("key_value"),
+                       F.col("occurrences").cast("bigint"), "identical")
 
 
 def orphan_keys(fact: DataFrame, fact_name: str, key: str, dimension: DataFrame,

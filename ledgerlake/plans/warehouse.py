@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from ..functions import (bank_tax_id, calendar_month, date_key, date_key_from_parts,
                          english_month_name, fact_month, filing_status, full_name,
                          month_start, supplier_name_key, transaction_tax, zero_if_null)
-from ..operators import (add_row_if_key_free, insert_new_keys, keep_first_by_key,
-                         stack_branches, with_sequence_ids)
+from ..operators import (add_row_if_key_free, broadcast_if_small, insert_new_keys,
+                         keep_first_by_key, stack_branches, with_sequence_ids)
 from ..schemas import FISCAL, MONEY
 
 NO_ACTIVITY = "Sin Actividad Registrada"
@@ -197,10 +197,14 @@ def dim_staff(persons: DataFrame, assignments: dict[str, DataFrame] | None = Non
 
 def purchase_rows(compra: DataFrame, points_of_sale: DataFrame,
                   supplier_map: DataFrame) -> DataFrame:
-    """Invoices with a known point of sale and supplier, without generated key."""
+    """Invoices with a known point of sale and supplier, without generated key.
+
+    The supplier map (distinct spellings) is broadcast when its row count is
+    under the bound, so the invoices are not shuffled for this join.
+    """
     owners = points_of_sale.select("idPuntoVenta", F.col("idEmpresa").alias("id_empresa"))
     return (compra.join(owners, "idPuntoVenta")
-            .join(supplier_map, ["nitProv", "razonSocialProv"])
+            .join(broadcast_if_small(supplier_map), ["nitProv", "razonSocialProv"])
             .select(F.col("idcompra").alias("id_compra_oltp"),
                     date_key("fechaProv").alias("id_fecha"), "id_empresa", "id_proveedor",
                     F.col("idcuenta").alias("id_cuenta"),

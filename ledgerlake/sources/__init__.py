@@ -2,5 +2,7 @@
 
 from .tables import SourceTables, read_source
 from .lake import overwrite_table, read_table
+from .jdbc import JdbcTables, jdbc_bounds, read_jdbc_table
 
-__all__ = ["SourceTables", "read_source", "overwrite_table", "read_table"]
+__all__ = ["SourceTables", "read_source", "overwrite_table", "read_table", "JdbcTables",
+           "jdbc_bounds", "read_jdbc_table"]
