@@ -26,14 +26,17 @@ def with_sequence_ids(df: DataFrame, order: list[Column | str], name: str,
 
     With ``tie_break_all`` the remaining columns (ascending, nulls first) break
     ties, so the numbering is deterministic; rows equal in every column are
-    interchangeable. Runs one job that writes the sorted rows with their
-    positions; the result reads that table.
+    interchangeable. A random last sort key spreads such copies over several
+    range partitions, so a large group of copies is not sorted by one task.
+    Runs one job that writes the sorted rows with their positions; the result
+    reads that table.
     """
     spark = df.sparkSession
     order_cols = [_order_column(c) for c in order]
     if tie_break_all:
         named = {c for c in order if isinstance(c, str)}
         order_cols += [F.col(c).asc_nulls_first() for c in df.columns if c not in named]
+    order_cols.append(F.rand(seed=17))
     part = F.spark_partition_id()
     positioned = df.orderBy(*order_cols).select(
         part.alias("_part"),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions import bank_tax_id, date_key_from_parts, fact_month, supplier_name_key
 from ..functions import vat_credit_expected
-from ..operators import duplicate_keys, orphan_keys, rule_violations
+from ..operators import broadcast_if_small, duplicate_keys, orphan_keys, rule_violations
 from ..schemas import MAX_LENGTHS, SOURCE_KEYS, SUM_MONEY, WAREHOUSE_SCHEMAS
 from .warehouse import FISCAL_COLUMNS, Warehouse
 
@@ -116,7 +116,7 @@ def dq_unmatched_bank_payments(payments: DataFrame, matches: DataFrame) -> DataF
     """Payments whose typed bank tax id is null or matches no bank, per typed text."""
     matched = (matches.where(F.col("id_entidad").isNotNull())
                .select("nit_entidad_financiera").distinct())
-    return (payments.join(matched, "nit_entidad_financiera", "left_anti")
+    return (payments.join(broadcast_if_small(matched), "nit_entidad_financiera", "left_anti")
             .groupBy("nit_entidad_financiera")
             .agg(F.count(F.lit(1)).alias("payments"),
                  F.sum(F.coalesce("monto_percibido", F.lit(0).cast("decimal(18,2)")))

@@ -238,8 +238,12 @@ def bank_tax_id_matches(payments: DataFrame, banks: DataFrame) -> DataFrame:
 
 
 def bank_payment_rows(payments: DataFrame, matches: DataFrame) -> DataFrame:
-    """Payments with the matched bank; a shared tax id gives one row per bank."""
-    pairs = matches.select("nit_entidad_financiera", "id_entidad")
+    """Payments with the matched bank; a shared tax id gives one row per bank.
+
+    The match list has one row per distinct typed tax id and bank; it is
+    broadcast when under the row bound, so payments are not shuffled for it.
+    """
+    pairs = broadcast_if_small(matches.select("nit_entidad_financiera", "id_entidad"))
     return (payments.join(pairs, "nit_entidad_financiera", "left")
             .select(F.col("iddetalle").alias("id_detalle_oltp"),
                     date_key("fecha").alias("id_fecha"),
@@ -256,8 +260,11 @@ def fact_bank_payments(rows: DataFrame) -> DataFrame:
 
 
 def staff_or_placeholder(person: str, staff: DataFrame, placeholder_id: int = 1):
-    """Join helper: the person id when it is a staff id, else the placeholder."""
-    ids = staff.select(F.col("id_personal").alias("_staff")).distinct()
+    """Join helper: the person id when it is a staff id, else the placeholder.
+
+    Staff ids are broadcast when under the row bound.
+    """
+    ids = broadcast_if_small(staff.select(F.col("id_personal").alias("_staff")).distinct())
     return ids, F.coalesce(F.col("_staff"), F.lit(placeholder_id).cast("bigint"))
 
 

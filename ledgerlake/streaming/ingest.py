@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators import broadcast_if_small
 from ..sources import overwrite_table, read_table
 from .events import EVENT_FIELDS, _decoded_fields, _text, decode_purchase_events
 
@@ -109,7 +110,7 @@ def streamed_purchases_upsert(silver: DataFrame, messages: DataFrame) -> DataFra
     """
     base = silver.select(*EVENT_FIELDS)
     updates = purchase_updates(messages)
-    kept = base.join(updates.select("idcompra"), "idcompra", "left_anti")
+    kept = base.join(broadcast_if_small(updates.select("idcompra")), "idcompra", "left_anti")
     return kept.unionByName(updates)
 
 
