@@ -8,8 +8,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql import functions as F
+
+from .functions import calendar_month, fact_month, filing_status as status_of, is_canonical_month
+from .plans import analysis, checks, reports
+from .plans.lakehouse import Lakehouse
+from .plans.lakehouse import lakehouse_refresh as run_lakehouse_refresh
+from .plans.lakehouse import reconcile_gold_to_silver as run_reconcile_gold_to_silver
+from .plans.refresh import warehouse_refresh as run_warehouse_refresh
 from .plans.warehouse import Warehouse
-from .sources import SourceTables
+from .session import scratch_path
+from .sources import SourceTables, read_table
+from . import streaming as S
+from .streaming.events import purchase_event_values
 
 
 def warehouse_for(spark: SparkSession, folder: str) -> Warehouse:
@@ -73,36 +84,29 @@ def fact_fiscal(spark: SparkSession, folder: str) -> DataFrame:
 
 # -------------------------------------------------------------- reports
 
-def _reports(spark: SparkSession, folder: str):
-    from .plans import reports
-    wh = warehouse_for(spark, folder)
-    return wh, reports
-
-
 def report_purchases(spark: SparkSession, folder: str) -> DataFrame:
     """Purchase reporting view (registered as ``v_compras_fiscal``)."""
-    wh, r = _reports(spark, folder)
-    return r.report_purchases(wh.fact_purchases, wh.dim_date, wh.dim_company, wh.dim_supplier)
+    wh = warehouse_for(spark, folder)
+    return reports.report_purchases(wh.fact_purchases, wh.dim_date, wh.dim_company, wh.dim_supplier)
 
 
 def report_bank_payments(spark: SparkSession, folder: str) -> DataFrame:
     """Bank-payment reporting view (registered as ``v_bancarizacion``)."""
-    wh, r = _reports(spark, folder)
-    return r.report_bank_payments(wh.fact_bank_payments, wh.dim_date, wh.dim_company,
+    wh = warehouse_for(spark, folder)
+    return reports.report_bank_payments(wh.fact_bank_payments, wh.dim_date, wh.dim_company,
                                   wh.dim_bank)
 
 
 def report_fiscal_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """Fiscal-control reporting view (registered as ``v_control_fiscal``)."""
-    wh, r = _reports(spark, folder)
-    return r.report_fiscal_ledger(wh.fact_fiscal, wh.fact_purchases, wh.dim_date,
+    wh = warehouse_for(spark, folder)
+    return reports.report_fiscal_ledger(wh.fact_fiscal, wh.fact_purchases, wh.dim_date,
                                   wh.dim_company, wh.dim_staff)
 
 
 # ------------------------------------------------------------ lakehouse
 
-def _lake(spark: SparkSession, folder: str):
-    from .plans.lakehouse import Lakehouse
+def _lake(spark: SparkSession, folder: str) -> Lakehouse:
     return Lakehouse(SourceTables(spark, folder))
 
 
@@ -144,29 +148,20 @@ def gold_fiscal_by_company_month(spark: SparkSession, folder: str) -> DataFrame:
 def lakehouse_refresh(spark: SparkSession, folder: str, root: str | None = None,
                       fmt: str = "parquet") -> DataFrame:
     """Full medallion run into ``root`` (a fresh scratch folder by default)."""
-    from .plans.lakehouse import lakehouse_refresh as run
-    from .session import scratch_path
-    return run(spark, SourceTables(spark, folder), root or scratch_path(spark, "lakehouse"), fmt)
+    return run_lakehouse_refresh(spark, SourceTables(spark, folder),
+                                 root or scratch_path(spark, "lakehouse"), fmt)
 
 
 def reconcile_gold_to_silver(spark: SparkSession, folder: str) -> DataFrame:
     """Gold totals against the silver totals they summarise."""
-    from .plans.lakehouse import reconcile_gold_to_silver as run
     lake = _lake(spark, folder)
-    return run(lake.silver, lake.gold)
+    return run_reconcile_gold_to_silver(lake.silver, lake.gold)
 
 
 # --------------------------------------------------------------- checks
 
-def _checks():
-    from .plans import checks
-    return checks
-
-
 def tracking_month_parse(spark: SparkSession, folder: str) -> DataFrame:
     """How each month text of the tracking records is read by both rules."""
-    from .functions import calendar_month, fact_month, is_canonical_month
-    from pyspark.sql import functions as F
     t = SourceTables(spark, folder)
     return (t["seguimiento"].groupBy("mes").agg(F.count(F.lit(1)).alias("rows"))
             .select("mes", "rows", calendar_month("mes").alias("calendar_month"),
@@ -176,179 +171,184 @@ def tracking_month_parse(spark: SparkSession, folder: str) -> DataFrame:
 
 def filing_status(spark: SparkSession, folder: str) -> DataFrame:
     """Status of each monthly tracking record."""
-    from .functions import filing_status as status
     t = SourceTables(spark, folder)
     return t["seguimiento"].select("idsgto", "cancelado", "pago",
-                                   status("cancelado", "pago").alias("estado_registro"))
+                                   status_of("cancelado", "pago").alias("estado_registro"))
 
 
 def dq_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Repeated primary-key values in the operational tables."""
-    return _checks().dq_duplicate_keys(SourceTables(spark, folder))
+    return checks.dq_duplicate_keys(SourceTables(spark, folder))
 
 
 def dq_orphan_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Fact keys missing from their dimension."""
-    return _checks().dq_orphan_keys(warehouse_for(spark, folder))
+    return checks.dq_orphan_keys(warehouse_for(spark, folder))
 
 
 def dq_required_fields(spark: SparkSession, folder: str) -> DataFrame:
     """Required-value and length violations of the warehouse tables."""
-    return _checks().dq_required_fields(warehouse_for(spark, folder))
+    return checks.dq_required_fields(warehouse_for(spark, folder))
 
 
 def dq_dropped_tracking_records(spark: SparkSession, folder: str) -> DataFrame:
     """Tracking records the monthly fiscal load drops."""
     wh = warehouse_for(spark, folder)
-    return _checks().dq_dropped_tracking_records(wh.t["seguimiento"], wh.dim_date)
+    return checks.dq_dropped_tracking_records(wh.t["seguimiento"], wh.dim_date)
 
 
 def dq_dropped_purchases(spark: SparkSession, folder: str) -> DataFrame:
     """Invoices the purchase fact drops, with the reason."""
     t = SourceTables(spark, folder)
-    return _checks().dq_dropped_purchases(t["compra"], t["puntoventa"])
+    return checks.dq_dropped_purchases(t["compra"], t["puntoventa"])
 
 
 def dq_shared_bank_tax_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Bank tax ids shared by several banks."""
-    return _checks().dq_shared_bank_tax_ids(
+    return checks.dq_shared_bank_tax_ids(
         SourceTables(spark, folder)["bancarizacion_entidades_financieras"])
 
 
 def dq_unmatched_bank_payments(spark: SparkSession, folder: str) -> DataFrame:
     """Payments whose bank tax id matches no bank."""
     wh = warehouse_for(spark, folder)
-    return _checks().dq_unmatched_bank_payments(wh.t["bancarizacion_detalle"], wh.bank_matches)
+    return checks.dq_unmatched_bank_payments(wh.t["bancarizacion_detalle"], wh.bank_matches)
 
 
 def dq_supplier_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Supplier tax ids with several name spellings."""
     t = SourceTables(spark, folder)
-    return _checks().dq_supplier_spelling_variants(t["compra"], t["compraestandar"])
+    return checks.dq_supplier_spelling_variants(t["compra"], t["compraestandar"])
 
 
 def dq_companies_sharing_name(spark: SparkSession, folder: str) -> DataFrame:
     """Legal names shared by several companies."""
-    return _checks().dq_companies_sharing_name(SourceTables(spark, folder)["empresa"])
+    return checks.dq_companies_sharing_name(SourceTables(spark, folder)["empresa"])
 
 
 def dq_vat_credit_mismatch(spark: SparkSession, folder: str) -> DataFrame:
     """Invoices whose VAT credit is not 13% of net."""
-    return _checks().dq_vat_credit_mismatch(SourceTables(spark, folder)["compra"])
+    return checks.dq_vat_credit_mismatch(SourceTables(spark, folder)["compra"])
 
 
 def dq_unknown_points_of_sale(spark: SparkSession, folder: str) -> DataFrame:
     """Point-of-sale ids missing from the point-of-sale table."""
     t = SourceTables(spark, folder)
-    return _checks().dq_unknown_points_of_sale(t["compra"], t["ventaestandar"], t["puntoventa"])
+    return checks.dq_unknown_points_of_sale(t["compra"], t["ventaestandar"], t["puntoventa"])
 
 
 def reconcile_facts_to_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Rows and amounts of each fact against its source."""
     wh = warehouse_for(spark, folder)
-    return _checks().reconcile_facts_to_sources(wh.t, wh)
+    return checks.reconcile_facts_to_sources(wh.t, wh)
 
 
 def tracking_vs_sales_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Declared against recorded sales per company and month."""
     t = SourceTables(spark, folder)
-    return _checks().tracking_vs_sales_reconciliation(t["seguimiento"], t["ventaestandar"],
+    return checks.tracking_vs_sales_reconciliation(t["seguimiento"], t["ventaestandar"],
                                                       t["puntoventa"])
 
 
 def tracking_vs_purchases_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Declared against recorded purchases per company and month."""
     t = SourceTables(spark, folder)
-    return _checks().tracking_vs_purchases_reconciliation(t["seguimiento"], t["compra"],
+    return checks.tracking_vs_purchases_reconciliation(t["seguimiento"], t["compra"],
                                                           t["puntoventa"])
 
 
 # ------------------------------------------------------------- analyses
 
-def _analysis():
-    from .plans import analysis
-    return analysis
-
-
 def purchases_rollup_by_period(spark: SparkSession, folder: str) -> DataFrame:
     """Purchases by company, supplier, year and month with subtotals."""
-    return _analysis().purchases_rollup_by_period(warehouse_for(spark, folder))
+    return analysis.purchases_rollup_by_period(warehouse_for(spark, folder))
 
 
 def cumulative_vat_credit(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly VAT credit per company with its running total."""
-    return _analysis().cumulative_vat_credit(warehouse_for(spark, folder))
+    return analysis.cumulative_vat_credit(warehouse_for(spark, folder))
 
 
 def sales_by_company_month(spark: SparkSession, folder: str) -> DataFrame:
     """Sales, VAT debit and transaction tax per company and month."""
-    return _analysis().sales_by_company_month(warehouse_for(spark, folder))
+    return analysis.sales_by_company_month(warehouse_for(spark, folder))
 
 
 def monthly_vat_position(spark: SparkSession, folder: str) -> DataFrame:
     """Net VAT position per company and month."""
-    return _analysis().monthly_vat_position(warehouse_for(spark, folder))
+    return analysis.monthly_vat_position(warehouse_for(spark, folder))
 
 
 def bank_threshold_compliance(spark: SparkSession, folder: str) -> DataFrame:
     """Payments at or above the bank-reporting threshold."""
-    return _analysis().bank_threshold_compliance(report_bank_payments(spark, folder))
+    return analysis.bank_threshold_compliance(report_bank_payments(spark, folder))
 
 
 def payments_by_bank_month(spark: SparkSession, folder: str) -> DataFrame:
     """Amounts paid through each bank per year and month."""
-    return _analysis().payments_by_bank_month(report_bank_payments(spark, folder))
+    return analysis.payments_by_bank_month(report_bank_payments(spark, folder))
 
 
 def excluded_payments_by_bank(spark: SparkSession, folder: str) -> DataFrame:
     """Share of excluded payments per bank."""
-    return _analysis().excluded_payments_by_bank(report_bank_payments(spark, folder))
+    return analysis.excluded_payments_by_bank(report_bank_payments(spark, folder))
 
 
 def top_suppliers_by_company(spark: SparkSession, folder: str) -> DataFrame:
     """Five suppliers with the most VAT credit per company."""
-    return _analysis().top_suppliers_by_company(warehouse_for(spark, folder))
+    return analysis.top_suppliers_by_company(warehouse_for(spark, folder))
 
 
 def purchase_excise_exempt_by_supplier(spark: SparkSession, folder: str) -> DataFrame:
     """Excise, exempt and discount amounts per supplier."""
-    return _analysis().purchase_excise_exempt_by_supplier(warehouse_for(spark, folder))
+    return analysis.purchase_excise_exempt_by_supplier(warehouse_for(spark, folder))
 
 
 def fiscal_ledger_by_company_month(spark: SparkSession, folder: str) -> DataFrame:
     """Fiscal ledger totals per company, year and month."""
-    return _analysis().fiscal_ledger_by_company_month(report_fiscal_ledger(spark, folder))
+    return analysis.fiscal_ledger_by_company_month(report_fiscal_ledger(spark, folder))
 
 
 def staff_filing_load(spark: SparkSession, folder: str) -> DataFrame:
     """Fiscal records per person and status."""
     wh = warehouse_for(spark, folder)
-    return _analysis().staff_filing_load(_checks().fiscal_rows(wh), wh.dim_staff)
+    return analysis.staff_filing_load(checks.fiscal_rows(wh), wh.dim_staff)
 
 
 def filing_status_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly filings per year, month and status."""
-    return _analysis().filing_status_summary(warehouse_for(spark, folder).fiscal_monthly)
+    return analysis.filing_status_summary(warehouse_for(spark, folder).fiscal_monthly)
 
 
 def company_activity_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Companies per economic activity."""
-    return _analysis().company_activity_mix(warehouse_for(spark, folder).dim_company)
+    return analysis.company_activity_mix(warehouse_for(spark, folder).dim_company)
 
 
 def approx_distinct_suppliers_by_company_month(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate distinct suppliers per company and month."""
-    return _analysis().approx_distinct_suppliers_by_company_month(warehouse_for(spark, folder))
+    return analysis.approx_distinct_suppliers_by_company_month(warehouse_for(spark, folder))
 
 
 def approx_invoice_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median and 90th percentile of invoice totals per company."""
-    return _analysis().approx_invoice_amount_quantiles(warehouse_for(spark, folder))
+    return analysis.approx_invoice_amount_quantiles(warehouse_for(spark, folder))
+
+
+def large_purchase_bank_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Large purchase invoices against large purchase payments made through banks."""
+    wh = warehouse_for(spark, folder)
+    return analysis.large_purchase_bank_coverage(wh, wh.t["bancarizacion_detalle"])
+
+
+def tracking_filing_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Months missing from each company's monthly tracking records."""
+    return analysis.tracking_filing_gaps(SourceTables(spark, folder)["seguimiento"])
 
 
 def staff_headcount(spark: SparkSession, folder: str) -> DataFrame:
     """Headcount by area, contract type and role."""
-    return _analysis().staff_headcount(warehouse_for(spark, folder).dim_staff)
+    return analysis.staff_headcount(warehouse_for(spark, folder).dim_staff)
 
 
 # ------------------------------------------------------------ streaming
@@ -370,33 +370,27 @@ def purchase_message_stream(spark: SparkSession, folder: str,
 
 def decode_purchase_events(spark: SparkSession, folder: str) -> DataFrame:
     """Decoded purchase messages."""
-    from .streaming import decode_purchase_events as decode
-    return decode(purchase_messages(spark, folder))
+    return S.decode_purchase_events(purchase_messages(spark, folder))
 
 
 def purchase_events_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Messages that cannot be decoded cleanly."""
-    from .streaming import purchase_events_quarantine as quarantine
-    return quarantine(purchase_messages(spark, folder))
+    return S.purchase_events_quarantine(purchase_messages(spark, folder))
 
 
 def late_purchase_events(spark: SparkSession, folder: str) -> DataFrame:
     """Messages that arrived more than 30 days after their invoice date."""
-    from .streaming import late_purchase_events as late
-    return late(purchase_messages(spark, folder))
+    return S.late_purchase_events(purchase_messages(spark, folder))
 
 
 def purchase_stream_to_bronze(spark: SparkSession, folder: str,
                               bronze: str | None = None) -> DataFrame:
     """Stream the captured messages into a bronze table and read it back."""
-    from .session import scratch_path
-    from .streaming import purchase_stream_to_bronze as run
-    from .streaming import read_streamed_bronze as read
     bronze = bronze or scratch_path(spark, "bronze-kafka-compras")
-    query = run(purchase_message_stream(spark, folder), bronze, bronze + "-checkpoint",
-                available_now=True)
+    query = S.purchase_stream_to_bronze(purchase_message_stream(spark, folder), bronze,
+                                        bronze + "-checkpoint", available_now=True)
     query.awaitTermination()
-    return read(spark, bronze)
+    return S.read_streamed_bronze(spark, bronze)
 
 
 def read_streamed_bronze(spark: SparkSession, folder: str) -> DataFrame:
@@ -406,18 +400,15 @@ def read_streamed_bronze(spark: SparkSession, folder: str) -> DataFrame:
 
 def purchase_events_by_hour(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly message monitor, run as a stream over the captured messages."""
-    from .session import scratch_path
-    from .sources import read_table
-    from .streaming import purchase_events_by_hour as run
     out = scratch_path(spark, "purchase-events-by-hour")
-    run(purchase_message_stream(spark, folder), out, out + "-checkpoint").awaitTermination()
+    S.purchase_events_by_hour(purchase_message_stream(spark, folder), out,
+                              out + "-checkpoint").awaitTermination()
     return read_table(spark, out)
 
 
 def streamed_purchases_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Silver purchases with the captured messages merged in."""
-    from .streaming import streamed_purchases_upsert as upsert
-    return upsert(silver_purchases(spark, folder), purchase_messages(spark, folder))
+    return S.streamed_purchases_upsert(silver_purchases(spark, folder), purchase_messages(spark, folder))
 
 
 def publish_purchase_events(spark: SparkSession, folder: str,
@@ -427,9 +418,6 @@ def publish_purchase_events(spark: SparkSession, folder: str,
     Without a Kafka cluster the topic is a folder of UTF-8 text files, one
     message per line; :func:`publish_to_kafka` sends the same values to Kafka.
     """
-    from .session import scratch_path
-    from .sources import read_table
-    from .streaming.events import purchase_event_values
     target = topic_folder or scratch_path(spark, "topic-compras")
     purchase_event_values(SourceTables(spark, folder)["compra"]).write.mode("overwrite").text(target)
     return read_table(spark, target, "text")
@@ -447,7 +435,5 @@ def publish_to_kafka(values: DataFrame, servers: str, topic: str) -> None:
 def warehouse_refresh(spark: SparkSession, folder: str, location: str | None = None,
                       fmt: str = "parquet") -> DataFrame:
     """Rebuild the warehouse into ``location`` (a fresh scratch folder by default)."""
-    from .plans.refresh import warehouse_refresh as run
-    from .session import scratch_path
-    return run(spark, SourceTables(spark, folder), location or scratch_path(spark, "warehouse"),
-               fmt)
+    return run_warehouse_refresh(spark, SourceTables(spark, folder),
+                                 location or scratch_path(spark, "warehouse"), fmt)

@@ -11,14 +11,19 @@ DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
-
-    The count runs on ``df`` alone (typically a small aggregate), so the large
-    side of the join is never shuffled when the lookup fits in memory; above
-    the bound the join stays a shuffle join, where adaptive execution splits
-    skewed keys.
+    """``df`` materialised once, marked for broadcast when it has at most
+    ``max_rows`` rows.
+
+    The lookup (typically a small aggregate) is checkpointed to the shared
+    scratch folder, counted there, and joined from there, so it is computed
+    once and the large side of the join is never shuffled when the lookup fits
+    in memory. Above the bound the join stays a shuffle join, where adaptive
+    execution splits skewed keys.
     """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+    from ..session import scratch_root
+    scratch_root(df.sparkSession)
+    fixed = df.checkpoint(eager=True)
+    return F.broadcast(fixed) if fixed.limit(max_rows + 1).count() <= max_rows else fixed
 
 
 def insert_new_keys(rows: DataFrame, target: DataFrame | None, key: str) -> DataFrame:

@@ -230,3 +230,66 @@ def staff_headcount(staff: DataFrame, salaries: DataFrame | None = None,
     return (people.groupBy("AREA", "relacion_laboral", "cargo")
             .agg(F.count(F.lit(1)).alias("headcount"),
                  F.sum("_pay").cast(SUM_MONEY).alias("payroll")))
+
+
+def large_purchase_bank_coverage(wh: Warehouse, bank_payments: DataFrame,
+                                 threshold: int = BANK_REPORTING_THRESHOLD) -> DataFrame:
+    """Large purchase invoices against the large purchase payments reported as
+    made through banks, per company and month.
+
+    Invoices at or above ``threshold`` must be paid through a bank. Invoices
+    come from the purchase fact (dated by the calendar); payments are the
+    reported bank payments of type 'COMPRA' (any case, outer blanks ignored)
+    at or above the threshold. ``unbanked_amount`` is the part of the large
+    invoices not covered by such payments in the same month (never negative).
+    Both sides are aggregated before they meet, as a union and one grouping.
+    """
+    limit = F.lit(threshold).cast("decimal(18,2)")
+    zero_m, zero_n = F.lit(0).cast(SUM_MONEY), F.lit(0).cast("bigint")
+    invoices = (dated_purchases(wh).where(F.col("total_factura") >= limit)
+                .groupBy("id_empresa", "anio", "mes")
+                .agg(F.count(F.lit(1)).alias("large_invoices"),
+                     F.sum("total_factura").cast(SUM_MONEY).alias("large_invoice_amount"))
+                .select("id_empresa", "anio", "mes", "large_invoices", "large_invoice_amount",
+                        zero_n.alias("banked_payments"), zero_m.alias("banked_amount")))
+    payments = (bank_payments
+                .where((F.upper(F.trim("tipo_transaccion")) == "COMPRA")
+                       & (F.col("monto_percibido") >= limit) & F.col("fecha").isNotNull())
+                .groupBy(F.col("idempresa").alias("id_empresa"),
+                         F.year("fecha").alias("anio"), F.month("fecha").alias("mes"))
+                .agg(F.count(F.lit(1)).alias("banked_payments"),
+                     F.sum("monto_percibido").cast(SUM_MONEY).alias("banked_amount"))
+                .select("id_empresa", "anio", "mes", zero_n.alias("large_invoices"),
+                        zero_m.alias("large_invoice_amount"), "banked_payments",
+                        "banked_amount"))
+    both = invoices.unionByName(payments)
+    out = both.groupBy("id_empresa", "anio", "mes").agg(
+        F.sum("large_invoices").cast("bigint").alias("large_invoices"),
+        F.sum("large_invoice_amount").cast(SUM_MONEY).alias("large_invoice_amount"),
+        F.sum("banked_payments").cast("bigint").alias("banked_payments"),
+        F.sum("banked_amount").cast(SUM_MONEY).alias("banked_amount"))
+    gap = F.greatest(F.col("large_invoice_amount") - F.col("banked_amount"), F.lit(0))
+    return out.select(F.col("id_empresa"), F.col("anio").cast("int"), F.col("mes").cast("int"),
+                      "large_invoices", "large_invoice_amount", "banked_payments",
+                      "banked_amount", gap.cast(SUM_MONEY).alias("unbanked_amount"))
+
+
+def tracking_filing_gaps(tracking: DataFrame) -> DataFrame:
+    """Months without a tracking record between a company's first and last one.
+
+    Months are read with the fact rule; records without company, year or a
+    month 1-12 are ignored. The expected months per company are generated
+    from its own span (one row per month), so the work grows with the span,
+    not with the number of records.
+    """
+    from ..functions import fact_month
+    m = fact_month("mes")
+    seen = (tracking.where(F.col("idempresa").isNotNull() & F.col("ano").isNotNull()
+                           & m.between(1, 12))
+            .select("idempresa", (F.col("ano").cast("bigint") * 12 + m - 1).alias("_ym"))
+            .distinct())
+    spans = seen.groupBy("idempresa").agg(F.min("_ym").alias("_lo"), F.max("_ym").alias("_hi"))
+    expected = spans.select("idempresa", F.explode(F.sequence("_lo", "_hi")).alias("_ym"))
+    missing = expected.join(seen, ["idempresa", "_ym"], "left_anti")
+    return missing.select("idempresa", F.floor(F.col("_ym") / 12).cast("int").alias("anio"),
+                          (F.col("_ym") % 12 + 1).cast("int").alias("mes"))

@@ -1,6 +1,7 @@
 """Reference SQL (DuckDB dialect) for the analyses with an exact answer."""
 
 from .reports_sql import REPORT_CTES
+from .warehouse_sql import fact_month_sql
 
 _M = "DECIMAL(28,2)"
 _F = "DECIMAL(28,5)"
@@ -110,3 +111,28 @@ FROM fiscal_monthly GROUP BY 1, 2, 3""")
 
 COMPANY_ACTIVITY_MIX_SQL = _with("""SELECT actividad_economica, CAST(count(*) AS BIGINT) AS companies
 FROM dim_company GROUP BY 1""")
+
+LARGE_PURCHASE_BANK_COVERAGE_SQL = _with(f"""SELECT id_empresa, CAST(anio AS INTEGER) AS anio,
+  CAST(mes AS INTEGER) AS mes, CAST(sum(li) AS BIGINT) AS large_invoices,
+  CAST(sum(la) AS {_M}) AS large_invoice_amount, CAST(sum(bp) AS BIGINT) AS banked_payments,
+  CAST(sum(ba) AS {_M}) AS banked_amount,
+  CAST(greatest(sum(la) - sum(ba), 0) AS {_M}) AS unbanked_amount
+FROM (SELECT id_empresa, anio, mes, 1 AS li, total_factura AS la, 0 AS bp, 0 AS ba
+      FROM dated WHERE total_factura >= 50000
+      UNION ALL
+      SELECT idempresa, year(fecha), month(fecha), 0, 0, 1, monto_percibido
+      FROM bancarizacion_detalle
+      WHERE upper(trim(tipo_transaccion)) = 'COMPRA' AND monto_percibido >= 50000
+        AND fecha IS NOT NULL)
+GROUP BY 1, 2, 3""", _DATED)
+
+TRACKING_FILING_GAPS_SQL = f"""WITH seen AS (
+  SELECT DISTINCT idempresa, CAST(ano AS BIGINT) * 12 + {fact_month_sql('mes')} - 1 AS ym
+  FROM seguimiento
+  WHERE idempresa IS NOT NULL AND ano IS NOT NULL AND {fact_month_sql('mes')} BETWEEN 1 AND 12
+), expected AS (
+  SELECT idempresa, unnest(range(min(ym), max(ym) + 1)) AS ym FROM seen GROUP BY idempresa
+)
+SELECT idempresa, CAST(floor(ym / 12) AS INTEGER) AS anio, CAST(ym % 12 + 1 AS INTEGER) AS mes
+FROM expected e
+WHERE NOT EXISTS (SELECT 1 FROM seen s WHERE s.idempresa = e.idempresa AND s.ym = e.ym)"""

@@ -83,4 +83,6 @@ REFERENCE_SQL = {
     "staff_filing_load": A.STAFF_FILING_LOAD_SQL,
     "filing_status_summary": A.FILING_STATUS_SUMMARY_SQL,
     "company_activity_mix": A.COMPANY_ACTIVITY_MIX_SQL,
+    "large_purchase_bank_coverage": A.LARGE_PURCHASE_BANK_COVERAGE_SQL,
+    "tracking_filing_gaps": A.TRACKING_FILING_GAPS_SQL,
 }

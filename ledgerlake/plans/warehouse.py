@@ -259,7 +259,7 @@ def fact_bank_payments(rows: DataFrame) -> DataFrame:
     return with_sequence_ids(rows, ["id_detalle_oltp", "id_entidad"], "id_fact_bancarizacion")
 
 
-def staff_or_placeholder(person: str, staff: DataFrame, placeholder_id: int = 1):
+def staff_or_placeholder(staff: DataFrame, placeholder_id: int = 1):
     """Join helper: the person id when it is a staff id, else the placeholder.
 
     Staff ids are broadcast when under the row bound.
@@ -277,7 +277,7 @@ def fiscal_monthly(tracking: DataFrame, calendar: DataFrame, staff: DataFrame) -
     """
     keyed = tracking.withColumn("_k", date_key_from_parts("ano", fact_month("mes")))
     days = calendar.select(F.col("id_fecha").cast("bigint").alias("_k"))
-    ids, person = staff_or_placeholder("idresponsable", staff)
+    ids, person = staff_or_placeholder(staff)
     kept = (keyed.join(F.broadcast(days), "_k", "left_semi")
             .join(ids, F.col("idresponsable") == F.col("_staff"), "left"))
     amounts = {"total_ventas": "ventas", "total_compras": "compras", "monto_iva": "iva",
@@ -301,7 +301,7 @@ def sales_daily(sales: DataFrame, points_of_sale: DataFrame, staff: DataFrame) -
     before the shuffle.
     """
     owners = points_of_sale.select("idPuntoVenta", F.col("idEmpresa").alias("_c"))
-    ids, person = staff_or_placeholder("idresponsable", staff)
+    ids, person = staff_or_placeholder(staff)
     amount = zero_if_null("importeTotal", "decimal(18,2)")
     rows = (sales.where(F.col("fechaCliente").isNotNull())
             .join(owners, "idPuntoVenta", "left")
