@@ -89,3 +89,16 @@ def test_upsert_takes_latest_message_and_is_idempotent(spark):
     assert rows[3].fechaProv == dt.date(2024, 1, 5)
     again = {r.idcompra: tuple(r) for r in streamed_purchases_upsert(merged, messages).collect()}
     assert again == {k: tuple(v) for k, v in rows.items()}
+
+
+def test_publish_round_trip_over_odd_rows(spark, data_root):
+    import os
+    from ledgerlake import jobs
+    folder = os.path.join(data_root, "odd")
+    published = jobs.publish_purchase_events(spark, folder)
+    decoded = decode_purchase_events(published.selectExpr("CAST(value AS BINARY) AS value"))
+    compra = jobs.SourceTables(spark, folder)["compra"].selectExpr(
+        "idcompra", "idPuntoVenta", "nitProv", "razonSocialProv", "numfact",
+        "date_format(fechaProv, 'yyyy-MM-dd') AS fechaProv", "CAST(totalFact AS DOUBLE)",
+        "CAST(importeNeto AS DOUBLE)", "CAST(creditoFiscal AS DOUBLE)")
+    assert decoded.exceptAll(compra).count() == 0 and compra.exceptAll(decoded).count() == 0
