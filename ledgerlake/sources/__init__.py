@@ -1,8 +1,9 @@
 """Readers and writers at the edges of the jobs: table folders, lake tables, JDBC."""
 
-from .tables import SourceTables, read_source
-from .lake import overwrite_table, read_table
+from .tables import CatalogTables, SourceTables, read_source
+from .lake import insert_into_table, overwrite_table, read_table
 from .jdbc import JdbcTables, jdbc_bounds, read_jdbc_table
 
-__all__ = ["SourceTables", "read_source", "overwrite_table", "read_table", "JdbcTables",
+__all__ = ["CatalogTables", "SourceTables", "read_source", "insert_into_table",
+           "overwrite_table", "read_table", "JdbcTables",
            "jdbc_bounds", "read_jdbc_table"]

@@ -24,3 +24,17 @@ def overwrite_table(df: DataFrame, path: str, fmt: str = "parquet",
 def read_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Read the lake table at ``path``."""
     return spark.read.format(fmt).load(path)
+
+
+def insert_into_table(df: DataFrame, table: str, overwrite: bool = False) -> None:
+    """Insert ``df`` into catalog table ``table``, matched by column name and
+    cast to the table's column types (extra columns are an error)."""
+    from pyspark.sql import functions as F
+    target = df.sparkSession.table(table).schema
+    missing = set(df.columns) - set(target.fieldNames())
+    if missing:
+        raise ValueError(f"columns not in {table}: {sorted(missing)}")
+    aligned = df.select(*[
+        (F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+        for f in target.fields])
+    aligned.write.insertInto(table, overwrite=overwrite)

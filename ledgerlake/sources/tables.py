@@ -46,3 +46,16 @@ class SourceTables:
         if table.startswith("_"):
             raise AttributeError(table)
         return self[table]
+
+
+class CatalogTables(SourceTables):
+    """Operational tables registered in a catalog database (``database.table``)."""
+
+    def __init__(self, spark: SparkSession, database: str):
+        super().__init__(spark, folder="", fmt="table")
+        self.database = database
+
+    def __getitem__(self, table: str) -> DataFrame:
+        if table not in self._cache:
+            self._cache[table] = conform(self.spark.table(f"{self.database}.{table}"), table)
+        return self._cache[table]

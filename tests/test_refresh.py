@@ -45,3 +45,17 @@ def test_create_warehouse_schema(spark, tmp_path):
     tables = {r.table_name for r in created.collect()}
     assert len(tables) == 9
     assert spark.table("dw_test.fact_compras").count() == 0
+
+
+def test_insert_coerces_to_the_table_types(spark, tmp_path):
+    from ledgerlake.sources import CatalogTables, insert_into_table
+    create_warehouse_schema(spark, "dw_insert", str(tmp_path / "db"))
+    rows = spark.createDataFrame([(5, "Banco", "B", " 1020 ")],
+                                 "id_entidad int, nombre string, sigla string, nit string")
+    insert_into_table(rows, "dw_insert.d_entidad_financiera")
+    got = spark.table("dw_insert.d_entidad_financiera").collect()
+    assert [(r.id_entidad, r.nombre, r.nit) for r in got] == [(5, "Banco", " 1020 ")]
+    spark.sql("CREATE TABLE dw_insert.puntoventa (idPuntoVenta BIGINT, idEmpresa BIGINT) "
+              "USING parquet")
+    spark.sql("INSERT INTO dw_insert.puntoventa VALUES (1, 2)")
+    assert CatalogTables(spark, "dw_insert")["puntoventa"].collect()[0].idEmpresa == 2
