@@ -10,6 +10,17 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared scratch folder and read it from there.
+
+    For small intermediate results that several later steps reuse; it also
+    cuts the lineage, so a lost executor does not recompute the inputs.
+    """
+    from ..session import scratch_root
+    scratch_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """``df`` materialised once, marked for broadcast when it has at most
     ``max_rows`` rows.
@@ -20,9 +31,7 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     in memory. Above the bound the join stays a shuffle join, where adaptive
     execution splits skewed keys.
     """
-    from ..session import scratch_root
-    scratch_root(df.sparkSession)
-    fixed = df.checkpoint(eager=True)
+    fixed = materialize(df)
     return F.broadcast(fixed) if fixed.limit(max_rows + 1).count() <= max_rows else fixed
 
 

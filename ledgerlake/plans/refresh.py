@@ -62,7 +62,7 @@ def warehouse_refresh(spark: SparkSession, tables, location: str, fmt: str = "pa
 
     supplier_map = W.supplier_key_map(wh.supplier_pairs, read("d_proveedor"))
     banks = read("d_entidad_financiera").select(F.col("id_entidad").alias("identidad"), "nit")
-    staff = read("d_personal")
+    staff = W.staff_ids(read("d_personal"))
     facts = {
         "fact_compras": W.fact_purchases(
             W.purchase_rows(t["compra"], t["puntoventa"], supplier_map)),

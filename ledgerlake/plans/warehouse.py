@@ -22,7 +22,7 @@ from ..functions import (bank_tax_id, calendar_month, date_key, date_key_from_pa
                          english_month_name, fact_month, filing_status, full_name,
                          month_start, supplier_name_key, transaction_tax, zero_if_null)
 from ..operators import (add_row_if_key_free, broadcast_if_small, insert_new_keys,
-                         keep_first_by_key, stack_branches, with_sequence_ids)
+                         keep_first_by_key, materialize, stack_branches, with_sequence_ids)
 from ..schemas import FISCAL, MONEY
 
 NO_ACTIVITY = "Sin Actividad Registrada"
@@ -259,12 +259,17 @@ def fact_bank_payments(rows: DataFrame) -> DataFrame:
     return with_sequence_ids(rows, ["id_detalle_oltp", "id_entidad"], "id_fact_bancarizacion")
 
 
+def staff_ids(staff: DataFrame) -> DataFrame:
+    """Distinct staff ids as ``_staff``, broadcast when under the row bound."""
+    return broadcast_if_small(staff.select(F.col("id_personal").alias("_staff")).distinct())
+
+
 def staff_or_placeholder(staff: DataFrame, placeholder_id: int = 1):
     """Join helper: the person id when it is a staff id, else the placeholder.
 
-    Staff ids are broadcast when under the row bound.
+    ``staff`` is the staff dimension, or the result of :func:`staff_ids`.
     """
-    ids = broadcast_if_small(staff.select(F.col("id_personal").alias("_staff")).distinct())
+    ids = staff if staff.columns == ["_staff"] else staff_ids(staff)
     return ids, F.coalesce(F.col("_staff"), F.lit(placeholder_id).cast("bigint"))
 
 
@@ -359,7 +364,8 @@ class Warehouse:
 
     @cached_property
     def supplier_pairs(self) -> DataFrame:
-        return supplier_pairs(self.t["compra"], self.t["compraestandar"])
+        # Small and used twice (dimension and key map): computed once.
+        return materialize(supplier_pairs(self.t["compra"], self.t["compraestandar"]))
 
     @cached_property
     def dim_supplier(self) -> DataFrame:
@@ -377,6 +383,10 @@ class Warehouse:
     def dim_staff(self) -> DataFrame:
         return dim_staff(self.t["persona"])
 
+    @cached_property
+    def staff_ids(self) -> DataFrame:
+        return staff_ids(self.dim_staff)
+
     @cached_property
     def purchase_rows(self) -> DataFrame:
         return purchase_rows(self.t["compra"], self.t["puntoventa"], self.supplier_map)
@@ -400,11 +410,11 @@ class Warehouse:
 
     @cached_property
     def fiscal_monthly(self) -> DataFrame:
-        return fiscal_monthly(self.t["seguimiento"], self.dim_date, self.dim_staff)
+        return fiscal_monthly(self.t["seguimiento"], self.dim_date, self.staff_ids)
 
     @cached_property
     def sales_daily(self) -> DataFrame:
-        return sales_daily(self.t["ventaestandar"], self.t["puntoventa"], self.dim_staff)
+        return sales_daily(self.t["ventaestandar"], self.t["puntoventa"], self.staff_ids)
 
     @cached_property
     def fact_fiscal(self) -> DataFrame:
