@@ -293,3 +293,35 @@ def tracking_filing_gaps(tracking: DataFrame) -> DataFrame:
     missing = expected.join(seen, ["idempresa", "_ym"], "left_anti")
     return missing.select("idempresa", F.floor(F.col("_ym") / 12).cast("int").alias("anio"),
                           (F.col("_ym") % 12 + 1).cast("int").alias("mes"))
+
+
+def fixed_asset_depreciation(assets: DataFrame, accounts: DataFrame, as_of) -> DataFrame:
+    """Straight-line depreciation of fixed assets, by unit, account and state.
+
+    ``assets`` holds (id_activo, unidad, id_cuenta, estado, costo, fecha_alta);
+    ``accounts`` is the account dimension (vida_util in years,
+    porcentaje_depreciacion in percent per year). The yearly rate is the
+    account's percentage when positive, else one over its useful life, else 0.
+    Depreciation accrues from the acquisition date to ``as_of`` (a date or a
+    date column) and never exceeds the cost. Each asset is one row; the
+    account dimension is joined once per account (broadcast when small).
+    """
+    from ..operators import broadcast_if_small
+    rate = (F.when(F.col("porcentaje_depreciacion") > 0, F.col("porcentaje_depreciacion") / 100)
+            .when(F.col("vida_util") > 0, 1 / F.col("vida_util")).otherwise(F.lit(0.0)))
+    accts = broadcast_if_small(accounts.select("id_cuenta", "codigo_cuenta",
+                                               rate.cast("double").alias("_rate")))
+    as_of_col = as_of if hasattr(as_of, "alias") else F.lit(as_of).cast("date")
+    years = F.greatest(F.months_between(as_of_col, F.col("fecha_alta")) / 12, F.lit(0.0))
+    cost = F.col("costo").cast("decimal(18,2)")
+    accrued = F.least(cost.cast("double") * F.coalesce("_rate", F.lit(0.0)) * years,
+                      cost.cast("double"))
+    rows = (assets.join(accts, "id_cuenta", "left")
+            .select("unidad", "id_cuenta", "codigo_cuenta", "estado", cost.alias("_cost"),
+                    F.round(accrued, 2).cast("decimal(18,2)").alias("_dep")))
+    return (rows.groupBy("unidad", "id_cuenta", "codigo_cuenta", "estado")
+            .agg(F.count(F.lit(1)).alias("activos"),
+                 F.sum("_cost").cast(SUM_MONEY).alias("valor_total"),
+                 F.sum("_dep").cast(SUM_MONEY).alias("depreciacion_acumulada"))
+            .select("*", (F.col("valor_total") - F.col("depreciacion_acumulada"))
+                    .cast(SUM_MONEY).alias("costo_neto")))
