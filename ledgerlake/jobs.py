@@ -279,19 +279,30 @@ def monthly_vat_position(spark: SparkSession, folder: str) -> DataFrame:
     return analysis.monthly_vat_position(warehouse_for(spark, folder))
 
 
+def _bank_report_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The bank-payment report without its generated key, for totals.
+
+    Aggregations do not need the fact's numbering, so they skip it.
+    """
+    wh = warehouse_for(spark, folder)
+    rows = wh.bank_payment_rows.withColumn("id_fact_bancarizacion", F.lit(None).cast("bigint"))
+    return reports.report_bank_payments(rows, wh.dim_date, wh.dim_company, wh.dim_bank,
+                                        view=None)
+
+
 def bank_threshold_compliance(spark: SparkSession, folder: str) -> DataFrame:
     """Payments at or above the bank-reporting threshold."""
-    return analysis.bank_threshold_compliance(report_bank_payments(spark, folder))
+    return analysis.bank_threshold_compliance(_bank_report_rows(spark, folder))
 
 
 def payments_by_bank_month(spark: SparkSession, folder: str) -> DataFrame:
     """Amounts paid through each bank per year and month."""
-    return analysis.payments_by_bank_month(report_bank_payments(spark, folder))
+    return analysis.payments_by_bank_month(_bank_report_rows(spark, folder))
 
 
 def excluded_payments_by_bank(spark: SparkSession, folder: str) -> DataFrame:
     """Share of excluded payments per bank."""
-    return analysis.excluded_payments_by_bank(report_bank_payments(spark, folder))
+    return analysis.excluded_payments_by_bank(_bank_report_rows(spark, folder))
 
 
 def top_suppliers_by_company(spark: SparkSession, folder: str) -> DataFrame:
@@ -305,8 +316,17 @@ def purchase_excise_exempt_by_supplier(spark: SparkSession, folder: str) -> Data
 
 
 def fiscal_ledger_by_company_month(spark: SparkSession, folder: str) -> DataFrame:
-    """Fiscal ledger totals per company, year and month."""
-    return analysis.fiscal_ledger_by_company_month(report_fiscal_ledger(spark, folder))
+    """Fiscal ledger totals per company, year and month.
+
+    Built from the facts without their generated keys, which totals ignore.
+    """
+    wh = warehouse_for(spark, folder)
+    no_id = F.lit(None).cast("bigint")
+    ledger = reports.report_fiscal_ledger(
+        checks.fiscal_rows(wh).withColumn("id_fact_control", no_id),
+        wh.purchase_rows.withColumn("id_fact_compra", no_id),
+        wh.dim_date, wh.dim_company, wh.dim_staff, view=None)
+    return analysis.fiscal_ledger_by_company_month(ledger)
 
 
 def staff_filing_load(spark: SparkSession, folder: str) -> DataFrame:
