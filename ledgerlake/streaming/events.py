@@ -29,7 +29,8 @@ _PARSE_SCHEMA = T.StructType(
      for f in PURCHASE_EVENT.fields] + [T.StructField(_CORRUPT, T.StringType())])
 
 
-def _text(value: Column) -> Column:
+def message_text(value: Column) -> Column:
+    """The message value read as UTF-8 text."""
     return value.cast("string")
 
 
@@ -48,7 +49,8 @@ def _json_type(v: Column) -> Column:
     return F.call_function("schema_of_variant", v)
 
 
-def _decoded_fields(text: Column) -> list[Column]:
+def decoded_fields(text: Column) -> list[Column]:
+    """The nine typed invoice fields decoded from message text."""
     j = _parsed(text)
     whole = _complete_object(text)
     out = []
@@ -65,13 +67,13 @@ def _decoded_fields(text: Column) -> list[Column]:
 
 def decode_purchase_events(messages: DataFrame, value: str = "value") -> DataFrame:
     """Nine typed invoice fields per message; message metadata is dropped."""
-    return messages.select(*_decoded_fields(_text(F.col(value))))
+    return messages.select(*decoded_fields(message_text(F.col(value))))
 
 
 def mark_bad_messages(messages: DataFrame, value: str = "value") -> DataFrame:
     """Add ``_bad``: null value, not one complete JSON object, or a field of the
     wrong JSON type (wrongly cased, missing and extra fields are fine)."""
-    text = _text(F.col(value))
+    text = message_text(F.col(value))
     j = _parsed(text)
     wrong_text = [~_json_type(j[f]).isin("STRING", "VOID")
                   for f in TEXT_FIELDS]
@@ -85,13 +87,13 @@ def purchase_events_quarantine(messages: DataFrame) -> DataFrame:
     """Messages that cannot be decoded cleanly, with their position and raw text."""
     return (mark_bad_messages(messages).where("_bad")
             .select("topic", "partition", "offset", "timestamp",
-                    _text(F.col("value")).alias("raw")))
+                    message_text(F.col("value")).alias("raw")))
 
 
 def late_purchase_events(messages: DataFrame, max_lag_days: int = 30) -> DataFrame:
     """Messages that arrived more than ``max_lag_days`` after their invoice date."""
     decoded = messages.select("topic", "partition", "offset", "timestamp",
-                              *_decoded_fields(_text(F.col("value"))))
+                              *decoded_fields(message_text(F.col("value"))))
     invoice_day = F.try_to_date(F.col("fechaProv"), "yyyy-MM-dd")
     return (decoded.select("topic", "partition", "offset", "idcompra",
                            invoice_day.alias("fecha_factura"), F.col("timestamp").alias("arrival"))

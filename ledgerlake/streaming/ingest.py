@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..operators import broadcast_if_small
 from ..sources import overwrite_table, read_table
-from .events import EVENT_FIELDS, _decoded_fields, _text, decode_purchase_events
+from .events import EVENT_FIELDS, decode_purchase_events, decoded_fields, message_text
 
 
 def kafka_stream(spark: SparkSession, servers: str, topic: str,
@@ -51,7 +51,7 @@ def read_streamed_bronze(spark: SparkSession, bronze_path: str, fmt: str = "parq
 
 
 def _hourly_counts(messages: DataFrame) -> DataFrame:
-    decoded = messages.select("timestamp", *_decoded_fields(_text(F.col("value"))))
+    decoded = messages.select("timestamp", *decoded_fields(message_text(F.col("value"))))
     return (decoded.groupBy(F.window("timestamp", "1 hour").alias("w"))
             .agg(F.count(F.lit(1)).alias("messages"), F.count("idcompra").alias("invoices"),
                  F.sum(F.coalesce("totalFact", F.lit(0.0))).alias("total_fact"))
@@ -83,7 +83,7 @@ def latest_purchase_messages(messages: DataFrame) -> DataFrame:
     ``max_by`` is a partial aggregate, so repeated ids combine map-side.
     """
     decoded = messages.select("timestamp", "partition", "offset",
-                              *_decoded_fields(_text(F.col("value"))))
+                              *decoded_fields(message_text(F.col("value"))))
     position = F.struct("timestamp", "partition", "offset")
     rest = [c for c in EVENT_FIELDS if c != "idcompra"]
     latest = (decoded.where(F.col("idcompra").isNotNull()).groupBy("idcompra")
