@@ -60,8 +60,9 @@ def scratch_root(spark: SparkSession) -> str:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "
             "(HDFS, S3, ...) so checkpoints survive executor loss")
+    # A core setting cannot change in a running session; the checkpoint folder
+    # of the context records the choice instead (see the branch above).
     folder = tempfile.mkdtemp(prefix="ledgerlake-")
-    spark.conf.set("spark.checkpoint.dir", folder)
     sc.setCheckpointDir(folder)
     return folder
 
