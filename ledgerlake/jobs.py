@@ -394,8 +394,14 @@ def decode_purchase_events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def purchase_events_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Messages that cannot be decoded cleanly."""
-    return S.purchase_events_quarantine(purchase_messages(spark, folder))
+    """Stream the captured messages: bad ones to a quarantine table, good ones
+    to bronze; returns the quarantine table."""
+    root = scratch_path(spark, "purchase-quarantine")
+    for query in S.purchase_stream_with_quarantine(
+            purchase_message_stream(spark, folder), f"{root}/bronze", f"{root}/quarantine",
+            f"{root}/checkpoints", available_now=True):
+        query.awaitTermination()
+    return read_table(spark, f"{root}/quarantine")
 
 
 def late_purchase_events(spark: SparkSession, folder: str) -> DataFrame:

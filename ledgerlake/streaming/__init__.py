@@ -4,9 +4,11 @@ monitor per hour and merge into silver purchases."""
 from .events import (decode_purchase_events, late_purchase_events, mark_bad_messages,
                      purchase_event_values, purchase_events_quarantine)
 from .ingest import (kafka_stream, purchase_events_by_hour, purchase_stream_to_bronze,
-                     read_streamed_bronze, streamed_purchases_upsert)
+                     purchase_stream_with_quarantine, read_streamed_bronze,
+                     streamed_purchases_upsert)
 
 __all__ = ["decode_purchase_events", "late_purchase_events", "mark_bad_messages",
            "purchase_event_values", "purchase_events_quarantine", "kafka_stream",
-           "purchase_events_by_hour", "purchase_stream_to_bronze", "read_streamed_bronze",
+           "purchase_events_by_hour", "purchase_stream_to_bronze",
+           "purchase_stream_with_quarantine", "read_streamed_bronze",
            "streamed_purchases_upsert"]

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from ..operators import broadcast_if_small
 from ..sources import overwrite_table, read_table
-from .events import EVENT_FIELDS, decode_purchase_events, decoded_fields, message_text
+from .events import (EVENT_FIELDS, decode_purchase_events, decoded_fields, mark_bad_messages,
+                     message_text)
 
 
 def kafka_stream(spark: SparkSession, servers: str, topic: str,
@@ -45,6 +46,29 @@ def purchase_stream_to_bronze(messages: DataFrame, bronze_path: str, checkpoint:
     return writer.start(bronze_path)
 
 
+def purchase_stream_with_quarantine(messages: DataFrame, bronze_path: str,
+                                    quarantine_path: str, checkpoint_root: str,
+                                    fmt: str = "parquet", available_now: bool = False):
+    """Good messages decoded into bronze; bad ones, raw, into a quarantine table.
+
+    Two streaming queries read the same source, each with its own checkpoint
+    and a transactional file sink, so each table receives every message of
+    its kind exactly once, also across restarts. Returns both queries.
+    """
+    marked = mark_bad_messages(messages)
+    good = marked.where(~F.col("_bad")).select(*decoded_fields(message_text(F.col("value"))))
+    bad = marked.where(F.col("_bad")).select("topic", "partition", "offset", "timestamp",
+                                             message_text(F.col("value")).alias("raw"))
+    queries = []
+    for name, df, path in (("bronze", good, bronze_path), ("quarantine", bad, quarantine_path)):
+        writer = (df.writeStream.format(fmt).outputMode("append")
+                  .option("checkpointLocation", f"{checkpoint_root.rstrip('/')}/{name}"))
+        if available_now:
+            writer = writer.trigger(availableNow=True)
+        queries.append(writer.start(path))
+    return queries
+
+
 def read_streamed_bronze(spark: SparkSession, bronze_path: str, fmt: str = "parquet") -> DataFrame:
     """Batch read of the rows the stream has committed to its bronze table."""
     return read_table(spark, bronze_path, fmt)

@@ -82,3 +82,22 @@ def test_hourly_monitor_counts_every_message(spark, data_root, messages, tmp_pat
     decoded = decode_purchase_events(messages)
     assert hourly.groupBy().sum("invoices").collect()[0][0] == decoded.where(
         "idcompra IS NOT NULL").count()
+
+
+def test_quarantine_stream_splits_good_and_bad(spark, data_root, messages, tmp_path):
+    from ledgerlake.streaming import purchase_events_quarantine, purchase_stream_with_quarantine
+    from ledgerlake.streaming.events import mark_bad_messages
+    src = os.path.join(data_root, "sf0.001")
+    inbox = str(tmp_path / "inbox")
+    _split_messages(src, inbox, 3)
+    bronze, quarantine = str(tmp_path / "bronze"), str(tmp_path / "quarantine")
+    for _ in range(2):
+        for q in purchase_stream_with_quarantine(_stream(spark, inbox, messages.schema, 1),
+                                                 bronze, quarantine, str(tmp_path / "ck"),
+                                                 available_now=True):
+            q.awaitTermination()
+    expected_bad = sorted(rows_of_spark(purchase_events_quarantine(messages)), key=repr)
+    assert sorted(rows_of_spark(spark.read.parquet(quarantine)), key=repr) == expected_bad
+    good = decode_purchase_events(mark_bad_messages(messages).where("NOT _bad"))
+    assert sorted(rows_of_spark(spark.read.parquet(bronze)), key=repr) == sorted(
+        rows_of_spark(good), key=repr)
