@@ -237,6 +237,11 @@ def dq_unknown_points_of_sale(spark: SparkSession, folder: str) -> DataFrame:
     return checks.dq_unknown_points_of_sale(t["compra"], t["ventaestandar"], t["puntoventa"])
 
 
+def dq_repeated_supplier_invoices(spark: SparkSession, folder: str) -> DataFrame:
+    """Supplier invoice numbers booked under several invoice ids."""
+    return checks.dq_repeated_supplier_invoices(SourceTables(spark, folder)["compra"])
+
+
 def reconcile_facts_to_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Rows and amounts of each fact against its source."""
     wh = warehouse_for(spark, folder)

@@ -247,3 +247,24 @@ def tracking_vs_purchases_reconciliation(tracking: DataFrame, compra: DataFrame,
     """Declared monthly purchases against recorded invoices, per company and month."""
     return _declared_vs_recorded(tracking, "compras", compra, "fechaProv", "totalFact",
                                  points_of_sale, ("declared_purchases", "recorded_purchases"))
+
+
+def dq_repeated_supplier_invoices(compra: DataFrame) -> DataFrame:
+    """A supplier's invoice number booked under two or more invoice ids.
+
+    Such invoices can claim the same VAT credit twice. Rows need a supplier
+    tax id and an invoice number; ``invoices`` counts distinct non-null ids,
+    ``rows`` all rows, and the amounts are exact sums (null as 0).
+    """
+    keyed = compra.where(F.col("nitProv").isNotNull() & F.col("numfact").isNotNull())
+    per_id = (keyed.groupBy("nitProv", "numfact", "idcompra")
+              .agg(F.count(F.lit(1)).alias("_rows"),
+                   F.sum(F.coalesce("totalFact", F.lit(0).cast("decimal(18,2)"))).alias("_t"),
+                   F.sum(F.coalesce("creditoFiscal", F.lit(0).cast("decimal(18,2)")))
+                   .alias("_c")))
+    return (per_id.groupBy("nitProv", "numfact")
+            .agg(F.count("idcompra").alias("invoices"),
+                 F.sum("_rows").cast("bigint").alias("rows"),
+                 F.sum("_t").cast(SUM_MONEY).alias("total_factura"),
+                 F.sum("_c").cast(SUM_MONEY).alias("credito_fiscal"))
+            .where(F.col("invoices") > 1))

@@ -173,3 +173,10 @@ FILING_STATUS_SQL = """SELECT idsgto, cancelado, pago,
   CASE WHEN cancelado = 1 THEN 'aprobado' WHEN pago > 0 THEN 'enviado' ELSE 'borrador' END
     AS estado_registro
 FROM seguimiento"""
+
+DQ_REPEATED_SUPPLIER_INVOICES_SQL = """SELECT nitProv, numfact,
+  CAST(count(DISTINCT idcompra) AS BIGINT) AS invoices, CAST(count(*) AS BIGINT) AS rows,
+  CAST(sum(coalesce(totalFact, 0)) AS DECIMAL(28,2)) AS total_factura,
+  CAST(sum(coalesce(creditoFiscal, 0)) AS DECIMAL(28,2)) AS credito_fiscal
+FROM compra WHERE nitProv IS NOT NULL AND numfact IS NOT NULL
+GROUP BY nitProv, numfact HAVING count(DISTINCT idcompra) > 1"""

@@ -66,6 +66,7 @@ REFERENCE_SQL = {
     "dq_companies_sharing_name": C.DQ_COMPANIES_SHARING_NAME_SQL,
     "dq_vat_credit_mismatch": C.DQ_VAT_CREDIT_MISMATCH_SQL,
     "dq_unknown_points_of_sale": C.DQ_UNKNOWN_POINTS_OF_SALE_SQL,
+    "dq_repeated_supplier_invoices": C.DQ_REPEATED_SUPPLIER_INVOICES_SQL,
     "reconcile_gold_to_silver": L.RECONCILE_GOLD_TO_SILVER_SQL,
     "reconcile_facts_to_sources": C.RECONCILE_FACTS_TO_SOURCES_SQL,
     "tracking_vs_sales_reconciliation": C.TRACKING_VS_SALES_RECONCILIATION_SQL,
