@@ -55,7 +55,9 @@ def warehouse_refresh(spark: SparkSession, tables, location: str, fmt: str = "pa
 
     t = tables
     wh = W.Warehouse(t)
-    for name, df in [("d_tiempo", wh.dim_date), ("d_empresa", wh.dim_company),
+    # The calendar is small (one row per observed day): one file, in key order.
+    calendar = wh.dim_date.coalesce(1).sortWithinPartitions("id_fecha")
+    for name, df in [("d_tiempo", calendar), ("d_empresa", wh.dim_company),
                      ("d_proveedor", wh.dim_supplier), ("d_entidad_financiera", wh.dim_bank),
                      ("d_personal", wh.dim_staff)]:
         overwrite_table(df, path(name), fmt)
@@ -73,7 +75,9 @@ def warehouse_refresh(spark: SparkSession, tables, location: str, fmt: str = "pa
             W.sales_daily(t["ventaestandar"], t["puntoventa"], staff)),
     }
     for name, df in facts.items():
-        overwrite_table(df, path(name), fmt)
+        # Rows sorted by day inside each file give tight min/max statistics,
+        # so readers filtering a period skip most row groups (no shuffle).
+        overwrite_table(df.sortWithinPartitions("id_fecha"), path(name), fmt)
 
     written = DIMENSIONS + FACTS
     if run_checks:
