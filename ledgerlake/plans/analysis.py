@@ -190,11 +190,13 @@ def company_activity_mix(companies: DataFrame) -> DataFrame:
     return companies.groupBy("actividad_economica").agg(F.count(F.lit(1)).alias("companies"))
 
 
-def approx_distinct_suppliers_by_company_month(wh: Warehouse, lg_config_k: int = 12) -> DataFrame:
+def approx_distinct_suppliers_by_company_month(wh: Warehouse, lg_config_k: int = 14) -> DataFrame:
     """Approximate distinct suppliers per company and month (HLL sketches).
 
     Sketches merge on the map side, so the shuffle carries one small sketch per
     group and task; small groups are counted exactly by the sketch's list mode.
+    With ``lg_config_k`` 14 the relative standard error is about 0.8%, so a
+    5% deviation is over six standard errors away.
     """
     return (dated_purchases(wh).groupBy("id_empresa", "anio", "mes")
             .agg(F.hll_sketch_estimate(F.hll_sketch_agg("id_proveedor", lg_config_k))
