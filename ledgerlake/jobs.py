@@ -439,7 +439,8 @@ def purchase_events_by_hour(spark: SparkSession, folder: str) -> DataFrame:
 
 def streamed_purchases_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Silver purchases with the captured messages merged in."""
-    return S.streamed_purchases_upsert(silver_purchases(spark, folder), purchase_messages(spark, folder))
+    return S.streamed_purchases_upsert(silver_purchases(spark, folder),
+                                       purchase_messages(spark, folder))
 
 
 def publish_purchase_events(spark: SparkSession, folder: str,
@@ -450,7 +451,8 @@ def publish_purchase_events(spark: SparkSession, folder: str,
     message per line; :func:`publish_to_kafka` sends the same values to Kafka.
     """
     target = topic_folder or scratch_path(spark, "topic-compras")
-    purchase_event_values(SourceTables(spark, folder)["compra"]).write.mode("overwrite").text(target)
+    values = purchase_event_values(SourceTables(spark, folder)["compra"])
+    values.write.mode("overwrite").text(target)
     return read_table(spark, target, "text")
 
 

@@ -7,5 +7,5 @@ from .lookup import (add_row_if_key_free, broadcast_if_small, insert_new_keys, m
 from .quality import duplicate_keys, orphan_keys, rule_violations
 
 __all__ = ["keep_first_by_key", "with_sequence_ids", "add_row_if_key_free",
-           "broadcast_if_small", "insert_new_keys", "materialize", "stack_branches", "duplicate_keys", "orphan_keys",
-           "rule_violations"]
+           "broadcast_if_small", "insert_new_keys", "materialize", "stack_branches",
+           "duplicate_keys", "orphan_keys", "rule_violations"]

@@ -37,7 +37,8 @@ def purchases_rollup_by_period(wh: Warehouse) -> DataFrame:
     """
     keys = ["id_empresa", "id_proveedor", "anio", "mes"]
     fine = dated_purchases(wh).groupBy(*keys).agg(
-        _zsum("total_factura").alias("total_factura"), _zsum("credito_fiscal").alias("credito_fiscal"),
+        _zsum("total_factura").alias("total_factura"),
+        _zsum("credito_fiscal").alias("credito_fiscal"),
         _zsum("importe_exento").alias("importe_exento"), _zsum("total_ice").alias("total_ice"),
         F.count(F.lit(1)).alias("invoices"))
     level = (F.when(F.grouping_id() == 0, 0).when(F.grouping_id() == 1, 1)

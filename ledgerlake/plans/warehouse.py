@@ -178,7 +178,8 @@ def dim_staff(persons: DataFrame, assignments: dict[str, DataFrame] | None = Non
                   .join(a["af_area"].select(F.col("idarea").alias("area"),
                                             F.col("descripcion").alias("_area")), "area", "left")
                   .join(a["af_laboral"].select(F.col("idlaboral").alias("relacionlab"),
-                                               F.col("laboral").alias("_lab")), "relacionlab", "left")
+                                               F.col("laboral").alias("_lab")),
+                        "relacionlab", "left")
                   .join(a["af_nacionalidades"].select(F.col("idnac").alias("nacionalidad"),
                                                       F.col("pais").alias("_nac")),
                         "nacionalidad", "left"))

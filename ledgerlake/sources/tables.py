@@ -26,7 +26,8 @@ def conform(df: DataFrame, table: str) -> DataFrame:
 def read_source(spark: SparkSession, folder: str, table: str, fmt: str = "parquet") -> DataFrame:
     """Read ``folder/table.<fmt>`` (or ``folder/table``) with contract types."""
     base = folder.rstrip("/")
-    path = f"{base}/{table}.{fmt}" if fmt in ("parquet", "orc", "json", "csv") else f"{base}/{table}"
+    with_suffix = fmt in ("parquet", "orc", "json", "csv")
+    path = f"{base}/{table}.{fmt}" if with_suffix else f"{base}/{table}"
     return conform(spark.read.format(fmt).load(path), table)
 
 
