@@ -47,6 +47,31 @@ def orphan_keys(fact: DataFrame, fact_name: str, key: str, dimension: DataFrame,
                     F.col(key).cast("bigint").alias("key_value"), F.col("rows").cast("bigint")))
 
 
+def orphan_keys_of(fact: DataFrame, fact_name: str,
+                   checks: list[tuple[str, DataFrame, str]]) -> DataFrame:
+    """Orphan check of several key columns of one fact in a single scan.
+
+    ``checks`` lists (key column, dimension, dimension key). The fact's keys
+    are stacked into (key_column, key_value) pairs and counted (combined on
+    the map side), then one anti join against the tagged dimension keys finds
+    the values no dimension carries. Columns as in :func:`orphan_keys`.
+    """
+    pairs = F.array(*[F.struct(F.lit(key).alias("key_column"),
+                               F.col(key).cast("bigint").alias("key_value"))
+                      for key, _, _ in checks])
+    counts = (fact.select(F.inline(pairs)).where(F.col("key_value").isNotNull())
+              .groupBy("key_column", "key_value").agg(F.count(F.lit(1)).alias("rows")))
+    known = None
+    for key, dim, dim_key in checks:
+        keys = dim.select(F.lit(key).alias("key_column"),
+                          F.col(dim_key).cast("bigint").alias("key_value"))
+        known = keys if known is None else known.unionByName(keys)
+    known = known.where(F.col("key_value").isNotNull()).distinct()
+    return (counts.join(known, ["key_column", "key_value"], "left_anti")
+            .select(F.lit(fact_name).alias("fact_name"), "key_column", "key_value",
+                    F.col("rows").cast("bigint")))
+
+
 def rule_violations(df: DataFrame, table: str, rules: list[tuple[str, str, Column]]) -> DataFrame:
     """Count rows breaking each (column, rule, predicate-of-violation) in one pass.
 

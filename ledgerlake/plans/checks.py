@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions import bank_tax_id, date_key_from_parts, fact_month, supplier_name_key
 from ..functions import vat_credit_expected
-from ..operators import broadcast_if_small, duplicate_keys, orphan_keys, rule_violations
+from ..operators import broadcast_if_small, duplicate_keys, orphan_keys_of, rule_violations
 from ..schemas import MAX_LENGTHS, SOURCE_KEYS, SUM_MONEY, WAREHOUSE_SCHEMAS
 from .warehouse import FISCAL_COLUMNS, Warehouse
 
@@ -45,9 +45,8 @@ def dq_orphan_keys(wh: Warehouse) -> DataFrame:
             ("id_fecha", wh.dim_date, "id_fecha"), ("id_empresa", wh.dim_company, "id_empresa"),
             ("id_personal", wh.dim_staff, "id_personal")]),
     ]
-    return reduce(DataFrame.unionByName, [orphan_keys(fact, name, key, dim, dim_key)
-                                          for name, fact, keys in checks
-                                          for key, dim, dim_key in keys])
+    return reduce(DataFrame.unionByName, [orphan_keys_of(fact, name, keys)
+                                          for name, fact, keys in checks])
 
 
 def table_rules(table: str) -> list:

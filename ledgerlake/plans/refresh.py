@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ..schemas import BANK_TAX_ID_COLLATION, MAX_LENGTHS, WAREHOUSE_SCHEMAS
 from ..sources import overwrite_table, read_table
-from ..operators import orphan_keys
+from ..operators import orphan_keys_of
 from . import warehouse as W
 from .checks import required_field_violations
 
@@ -84,8 +84,10 @@ def warehouse_refresh(spark: SparkSession, tables, location: str, fmt: str = "pa
         overwrite_table(required_field_violations({n: read(n) for n in written}),
                         path("_quality/required_fields"), fmt)
         overwrite_table(reduce(DataFrame.unionByName, [
-            orphan_keys(read(fact), fact, key, read(dim), dim_key)
-            for fact, key, dim, dim_key in FOREIGN_KEYS]), path("_quality/orphan_keys"), fmt)
+            orphan_keys_of(read(fact), fact, [(key, read(dim), dim_key)
+                                              for f, key, dim, dim_key in FOREIGN_KEYS
+                                              if f == fact])
+            for fact in FACTS]), path("_quality/orphan_keys"), fmt)
     return reduce(DataFrame.unionByName, [
         read(n).groupBy().count().select(F.lit(n).alias("table_name"),
                                           F.col("count").cast("bigint").alias("row_count"))

@@ -57,3 +57,13 @@ def test_orphans_and_rules(spark):
     got = {(r.column_name, r.rule, r.violations)
            for r in rule_violations(table, "t", rules).collect()}
     assert got == {("s", "max_length", 1), ("n", "not_null", 1)}
+
+
+def test_orphan_keys_of_several_columns_in_one_scan(spark):
+    from ledgerlake.operators import orphan_keys_of
+    fact = spark.createDataFrame([(1, 10), (2, 10), (2, None), (None, 99)], "a int, b int")
+    dim_a = spark.createDataFrame([(1,)], "a int")
+    dim_b = spark.createDataFrame([(10,), (11,)], "id int")
+    got = {(r.key_column, r.key_value, r.rows)
+           for r in orphan_keys_of(fact, "f", [("a", dim_a, "a"), ("b", dim_b, "id")]).collect()}
+    assert got == {("a", 2, 2), ("b", 99, 1)}
