@@ -15,6 +15,30 @@ def _first_per_key(df: DataFrame, key: str, rest: list[str]) -> DataFrame:
                       for c in df.columns]))
 
 
+def _repeated_keys(df: DataFrame, key: str) -> DataFrame:
+    """Key values (null included) held by two or more rows, computed once."""
+    return materialize(df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+                       .where(F.col("_n") > 1).select(F.col(key).alias("_key")))
+
+
+def distinct_rows(df: DataFrame, key: str,
+                  max_repeated_keys: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``df.distinct()`` that only shuffles rows whose ``key`` repeats.
+
+    Two equal rows share their key, so a row whose key occurs once is
+    distinct from every other row and passes through unchanged. When the
+    repeated keys are few they are broadcast and only their rows go through
+    ``distinct``; otherwise every row does.
+    """
+    repeated = _repeated_keys(df, key)
+    if repeated.limit(max_repeated_keys + 1).count() > max_repeated_keys:
+        return df.distinct()
+    keys = F.broadcast(repeated)
+    same = F.col(key).eqNullSafe(F.col("_key"))
+    return (df.join(keys, same, "left_anti")
+            .unionByName(df.join(keys, same, "left_semi").distinct()))
+
+
 def keep_first_by_key(df: DataFrame, key: str,
                       max_repeated_keys: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """One row per ``key`` value (all null keys together give one row).
@@ -32,8 +56,7 @@ def keep_first_by_key(df: DataFrame, key: str,
     rest = [c for c in df.columns if c != key]
     if not rest:
         return df.select(key).distinct()
-    repeated = materialize(df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-                           .where(F.col("_n") > 1).select(F.col(key).alias("_key")))
+    repeated = _repeated_keys(df, key)
     if repeated.limit(max_repeated_keys + 1).count() > max_repeated_keys:
         return _first_per_key(df, key, rest)
     keys = F.broadcast(repeated)

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from ..functions import bank_tax_id, date_key_from_parts, fact_month, supplier_name_key
 from ..functions import vat_credit_expected
-from ..operators import broadcast_if_small, duplicate_keys, orphan_keys_of, rule_violations
+from ..operators import (broadcast_if_small, distinct_rows, duplicate_keys, orphan_keys_of,
+                         rule_violations)
 from ..schemas import MAX_LENGTHS, SOURCE_KEYS, SUM_MONEY, WAREHOUSE_SCHEMAS
 from .warehouse import FISCAL_COLUMNS, Warehouse
 
@@ -204,18 +205,18 @@ def reconcile_facts_to_sources(tables, wh: Warehouse) -> DataFrame:
 
 
 def _declared_vs_recorded(tracking: DataFrame, declared_col: str, records: DataFrame,
-                          date_col: str, amount_col: str, points_of_sale: DataFrame,
-                          names: tuple[str, str]) -> DataFrame:
+                          record_key: str, date_col: str, amount_col: str,
+                          points_of_sale: DataFrame, names: tuple[str, str]) -> DataFrame:
     declared_name, recorded_name = names
     month = fact_month("mes")
-    declared = (tracking.distinct()
+    declared = (distinct_rows(tracking, "idsgto")
                 .where(F.col("idempresa").isNotNull() & F.col("ano").isNotNull()
                        & month.between(1, 12))
                 .groupBy("idempresa", F.col("ano").alias("anio"), month.alias("mes"))
                 .agg(F.sum(F.coalesce(declared_col, F.lit(0).cast("decimal(18,2)"))).alias("_d")))
     owners = points_of_sale.where(F.col("idEmpresa").isNotNull()).select(
         "idPuntoVenta", F.col("idEmpresa").alias("idempresa"))
-    recorded = (records.distinct().where(F.col(date_col).isNotNull())
+    recorded = (distinct_rows(records, record_key).where(F.col(date_col).isNotNull())
                 .join(owners, "idPuntoVenta")
                 .groupBy("idempresa", F.year(date_col).alias("anio"),
                          F.month(date_col).alias("mes"))
@@ -237,15 +238,17 @@ def _declared_vs_recorded(tracking: DataFrame, declared_col: str, records: DataF
 def tracking_vs_sales_reconciliation(tracking: DataFrame, sales: DataFrame,
                                      points_of_sale: DataFrame) -> DataFrame:
     """Declared monthly sales against recorded sales lines, per company and month."""
-    return _declared_vs_recorded(tracking, "ventas", sales, "fechaCliente", "importeTotal",
-                                 points_of_sale, ("declared_sales", "recorded_sales"))
+    return _declared_vs_recorded(tracking, "ventas", sales, "idventa", "fechaCliente",
+                                 "importeTotal", points_of_sale,
+                                 ("declared_sales", "recorded_sales"))
 
 
 def tracking_vs_purchases_reconciliation(tracking: DataFrame, compra: DataFrame,
                                          points_of_sale: DataFrame) -> DataFrame:
     """Declared monthly purchases against recorded invoices, per company and month."""
-    return _declared_vs_recorded(tracking, "compras", compra, "fechaProv", "totalFact",
-                                 points_of_sale, ("declared_purchases", "recorded_purchases"))
+    return _declared_vs_recorded(tracking, "compras", compra, "idcompra", "fechaProv",
+                                 "totalFact", points_of_sale,
+                                 ("declared_purchases", "recorded_purchases"))
 
 
 def dq_repeated_supplier_invoices(compra: DataFrame) -> DataFrame:
