@@ -1,20 +1,17 @@
 """Surrogate keys numbered 1..n in a given order, without a single-task window.
 
-A global ``row_number()`` gathers every row in one task. Instead:
-
-1. the input is written once to the shared scratch folder, so every later
-   pass reads the same rows in the same order, even when tasks are retried
-   or executors are lost;
-2. those rows are range-partitioned and sorted (``orderBy``); each row
-   records the index of its sorted partition and its position inside it, and
-   that result is written too;
-3. a per-partition offset (a running count over as many rows as there are
-   partitions) is added through a broadcast join.
-
-Rows equal in every column are interchangeable, so a random last sort key
-spreads a large group of copies over several range partitions instead of one
-task; it is drawn while reading the staged copy, so a retried task draws the
-same values.
+A global ``row_number()`` gathers every row in one task. Instead the rows are
+range-partitioned and sorted (``orderBy``); each row records the index of its
+sorted partition and its position inside it, and that result is written once
+to the shared scratch folder, which fixes the numbering even if tasks are
+retried or executors are lost. A per-partition offset (a running count over as
+many rows as there are partitions) is then added through a broadcast join.
+
+Rows equal in every column are interchangeable. Their last sort key is the
+index of the input partition they come from, so a large group of copies spread
+over many input partitions is spread over several range partitions too,
+instead of one task. That key is deterministic: a retried task computes the
+same value for each row.
 """
 
 from __future__ import annotations
@@ -35,19 +32,17 @@ def with_sequence_ids(df: DataFrame, order: list[Column | str], name: str,
 
     With ``tie_break_all`` the remaining columns (ascending, nulls first) break
     ties, so the numbering is deterministic; rows equal in every column are
-    interchangeable. Runs two writing jobs (the staged input and the sorted
-    rows with their positions); the result reads the second table.
+    interchangeable. Runs one job that writes the sorted rows with their
+    positions; the result reads that table.
     """
     spark = df.sparkSession
     order_cols = [_order_column(c) for c in order]
     if tie_break_all:
         named = {c for c in order if isinstance(c, str)}
         order_cols += [F.col(c).asc_nulls_first() for c in df.columns if c not in named]
-    staged_path = scratch_path(spark, f"sequence-input-{name}")
-    df.write.parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
+    salted = df.select(*df.columns, F.spark_partition_id().alias("_from"))
     part = F.spark_partition_id()
-    positioned = staged.orderBy(*order_cols, F.rand(seed=17)).select(
+    positioned = salted.orderBy(*order_cols, F.col("_from")).select(
         part.alias("_part"),
         (F.monotonically_increasing_id() - F.shiftleft(part.cast("bigint"), 33)).alias("_pos"),
         *df.columns)
