@@ -5,10 +5,12 @@ numbered 1..n in natural-key order (see :mod:`ledgerlake.operators.keys`), so a
 rerun on the same input gives identical tables.
 
 Join strategy: the calendar (one row per observed day, bounded by the date
-span) and the bank catalogue (a fixed list of financial entities) are
-broadcast explicitly. Every other join is left to adaptive execution, which
-broadcasts a side only after measuring it and splits skewed partitions (one
-supplier holding a large share of invoices, for example).
+span) and the bank and activity catalogues (fixed lists) are broadcast
+explicitly. Lookups derived from the data (supplier spellings, bank matches,
+staff ids) are broadcast only after counting them under a row bound. Other
+joins follow Spark's size estimates and adaptive execution, which splits
+skewed partitions (one supplier holding a large share of invoices, for
+example).
 """
 
 from __future__ import annotations
@@ -25,6 +27,7 @@ from ..operators import (add_row_if_key_free, broadcast_if_small, insert_new_key
                          keep_first_by_key, materialize, stack_branches, with_sequence_ids)
 from ..schemas import FISCAL, MONEY
 
+# Activity shown for a company without a catalogued or free-text activity.
 NO_ACTIVITY = "Sin Actividad Registrada"
 # Placeholder person that unassigned records point to.
 PLACEHOLDER_PERSON = {"id_personal": 1, "nombre_completo": "Sin Responsable Asignado",
