@@ -5,8 +5,7 @@ numbered 1..n in natural-key order (see :mod:`ledgerlake.operators.keys`), so a
 rerun on the same input gives identical tables.
 
 Join strategy: the calendar (one row per observed day, bounded by the date
-span) and the bank and activity catalogues (fixed lists) are broadcast
-explicitly. Lookups derived from the data (supplier spellings, bank matches,
+span) and the activity catalogue (a fixed list) are broadcast explicitly. Lookups derived from the data (supplier spellings, bank matches,
 staff ids) are broadcast only after counting them under a row bound. Other
 joins follow Spark's size estimates and adaptive execution, which splits
 skewed partitions (one supplier holding a large share of invoices, for
@@ -229,14 +228,15 @@ def bank_tax_id_matches(payments: DataFrame, banks: DataFrame) -> DataFrame:
 
     Columns: nit_entidad_financiera, id_entidad (null when none), payments.
     The typed ids are pre-aggregated, so only distinct texts meet the
-    collation; the catalogue is a fixed list and is broadcast.
+    collation. Spark plans a join on collated keys as a sort-merge join (a
+    broadcast hint does not apply to them); both of its sides are small here,
+    the distinct typed texts and the fixed catalogue.
     """
     typed = (payments.where(F.col("nit_entidad_financiera").isNotNull())
              .groupBy("nit_entidad_financiera").agg(F.count(F.lit(1)).alias("payments")))
     catalogue = banks.where(F.col("nit").isNotNull()).select(
         F.col("identidad").alias("id_entidad"), bank_tax_id("nit").alias("_k"))
-    return (typed.join(F.broadcast(catalogue),
-                       bank_tax_id("nit_entidad_financiera") == F.col("_k"), "left")
+    return (typed.join(catalogue, bank_tax_id("nit_entidad_financiera") == F.col("_k"), "left")
             .select("nit_entidad_financiera", F.col("id_entidad").cast("bigint"),
                     F.col("payments").cast("bigint")))
 
