@@ -28,57 +28,67 @@ def warehouse_for(spark: SparkSession, folder: str) -> Warehouse:
 
 
 def dim_date(spark: SparkSession, folder: str) -> DataFrame:
-    """Calendar of every observed day."""
+    """Calendar of every day seen in purchases, payments, sales and tracking
+    records, with key, year, month, English month name, quarter and ISO week."""
     return warehouse_for(spark, folder).dim_date
 
 
 def dim_company(spark: SparkSession, folder: str) -> DataFrame:
-    """Company dimension with resolved activity."""
+    """One row per client company with its legal name, tax id, address,
+    year-end month and one resolved economic activity."""
     return warehouse_for(spark, folder).dim_company
 
 
 def dim_supplier(spark: SparkSession, folder: str) -> DataFrame:
-    """Supplier dimension drawn from both purchase registers."""
+    """One row per supplier (tax id and name, spellings differing only in case
+    or accents merged) from both purchase registers, with a generated key."""
     return warehouse_for(spark, folder).dim_supplier
 
 
 def dim_bank(spark: SparkSession, folder: str) -> DataFrame:
-    """Bank dimension."""
+    """The financial-entity catalogue renamed as the bank dimension."""
     return warehouse_for(spark, folder).dim_bank
 
 
 def dim_staff(spark: SparkSession, folder: str) -> DataFrame:
-    """Staff dimension with the unassigned placeholder."""
+    """One row per person with a built full name and default role, area,
+    contract and nationality, plus the unassigned placeholder person."""
     return warehouse_for(spark, folder).dim_staff
 
 
 def bank_tax_id_match(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed bank tax ids and the catalogued banks they match."""
+    """Each distinct bank tax id typed on payments with the catalogued banks it
+    matches ignoring case, accents and trailing blanks."""
     return warehouse_for(spark, folder).bank_matches
 
 
 def fact_purchases(spark: SparkSession, folder: str) -> DataFrame:
-    """Purchase fact."""
+    """Purchase fact: invoices with a known point of sale and supplier, with date
+    key, company, supplier key, account and six amounts."""
     return warehouse_for(spark, folder).fact_purchases
 
 
 def fact_bank_payments(spark: SparkSession, folder: str) -> DataFrame:
-    """Bank-payment fact."""
+    """Bank-payment fact: each payment with date key, company and matched bank;
+    a missing amount reads 0."""
     return warehouse_for(spark, folder).fact_bank_payments
 
 
 def fiscal_monthly(spark: SparkSession, folder: str) -> DataFrame:
-    """Monthly fiscal rows kept by the calendar."""
+    """Monthly tracking records dated to day 1 of their month, kept when that day
+    is a calendar day, with amounts defaulting to 0 and a filing status."""
     return warehouse_for(spark, folder).fiscal_monthly
 
 
 def sales_daily(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily sales rows per company and person."""
+    """Sales summed per day, company and person, with VAT debit and the 3%
+    transaction tax."""
     return warehouse_for(spark, folder).sales_daily
 
 
 def fact_fiscal(spark: SparkSession, folder: str) -> DataFrame:
-    """Fiscal-control fact (monthly and daily rows)."""
+    """Fiscal-control fact: the monthly rows and the daily sales rows stacked,
+    with a generated key."""
     return warehouse_for(spark, folder).fact_fiscal
 
 
@@ -111,37 +121,39 @@ def _lake(spark: SparkSession, folder: str) -> Lakehouse:
 
 
 def silver_purchases(spark: SparkSession, folder: str) -> DataFrame:
-    """Silver purchases."""
+    """One row per invoice id; total, net and VAT credit as doubles, null as 0."""
     return _lake(spark, folder).silver("compras")
 
 
 def silver_bank_payments(spark: SparkSession, folder: str) -> DataFrame:
-    """Silver bank payments."""
+    """One row per payment id; amount as double and exclusion flag as int."""
     return _lake(spark, folder).silver("bancarizacion")
 
 
 def silver_tracking(spark: SparkSession, folder: str) -> DataFrame:
-    """Silver tracking records."""
+    """One row per tracking id; declared amounts as doubles, null as 0."""
     return _lake(spark, folder).silver("control_registros")
 
 
 def silver_companies(spark: SparkSession, folder: str) -> DataFrame:
-    """Silver companies."""
+    """One row per company id."""
     return _lake(spark, folder).silver("empresa")
 
 
 def gold_purchases_by_supplier(spark: SparkSession, folder: str) -> DataFrame:
-    """Gold purchases per supplier as written."""
+    """Purchase totals, VAT credit and invoice count per supplier tax id and
+    name exactly as written."""
     return _lake(spark, folder).gold("compras_por_proveedor")
 
 
 def gold_payments_by_bank(spark: SparkSession, folder: str) -> DataFrame:
-    """Gold payments per typed bank tax id."""
+    """Amount paid through banks and payment count per typed bank tax id."""
     return _lake(spark, folder).gold("bancarizacion_por_banco")
 
 
 def gold_fiscal_by_company_month(spark: SparkSession, folder: str) -> DataFrame:
-    """Gold declared amounts per company name, year and month text."""
+    """Declared sales, purchases, VAT, transaction tax and total tax per company
+    name, year and month text."""
     return _lake(spark, folder).gold("control_por_empresa")
 
 
@@ -170,29 +182,32 @@ def tracking_month_parse(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def filing_status(spark: SparkSession, folder: str) -> DataFrame:
-    """Status of each monthly tracking record."""
+    """Filing status of each monthly tracking record: approved, sent or draft."""
     t = SourceTables(spark, folder)
     return t["seguimiento"].select("idsgto", "cancelado", "pago",
                                    status_of("cancelado", "pago").alias("estado_registro"))
 
 
 def dq_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
-    """Repeated primary-key values in the operational tables."""
+    """Key values repeated in the operational tables, and whether the repeats
+    are identical rows."""
     return checks.dq_duplicate_keys(SourceTables(spark, folder))
 
 
 def dq_orphan_keys(spark: SparkSession, folder: str) -> DataFrame:
-    """Fact keys missing from their dimension."""
+    """Fact key values that no dimension row carries (null keys pass)."""
     return checks.dq_orphan_keys(warehouse_for(spark, folder))
 
 
 def dq_required_fields(spark: SparkSession, folder: str) -> DataFrame:
-    """Required-value and length violations of the warehouse tables."""
+    """Required-value and length violations of the warehouse tables, per column
+    and rule."""
     return checks.dq_required_fields(warehouse_for(spark, folder))
 
 
 def dq_dropped_tracking_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Tracking records the monthly fiscal load drops."""
+    """Tracking records the monthly fiscal load drops because their month start
+    is not a calendar day."""
     wh = warehouse_for(spark, folder)
     return checks.dq_dropped_tracking_records(wh.t["seguimiento"], wh.dim_date)
 
@@ -204,35 +219,36 @@ def dq_dropped_purchases(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dq_shared_bank_tax_ids(spark: SparkSession, folder: str) -> DataFrame:
-    """Bank tax ids shared by several banks."""
+    """Bank tax ids carried by several catalogued banks, which duplicate payments
+    in the warehouse."""
     return checks.dq_shared_bank_tax_ids(
         SourceTables(spark, folder)["bancarizacion_entidades_financieras"])
 
 
 def dq_unmatched_bank_payments(spark: SparkSession, folder: str) -> DataFrame:
-    """Payments whose bank tax id matches no bank."""
+    """Payments whose typed bank tax id is missing or matches no bank, per text."""
     wh = warehouse_for(spark, folder)
     return checks.dq_unmatched_bank_payments(wh.t["bancarizacion_detalle"], wh.bank_matches)
 
 
 def dq_supplier_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
-    """Supplier tax ids with several name spellings."""
+    """Supplier tax ids written with several legal-name spellings."""
     t = SourceTables(spark, folder)
     return checks.dq_supplier_spelling_variants(t["compra"], t["compraestandar"])
 
 
 def dq_companies_sharing_name(spark: SparkSession, folder: str) -> DataFrame:
-    """Legal names shared by several companies."""
+    """Legal names shared by several companies, which gold merges."""
     return checks.dq_companies_sharing_name(SourceTables(spark, folder)["empresa"])
 
 
 def dq_vat_credit_mismatch(spark: SparkSession, folder: str) -> DataFrame:
-    """Invoices whose VAT credit is not 13% of net."""
+    """Invoices whose VAT credit is off 13% of the net amount by over a cent."""
     return checks.dq_vat_credit_mismatch(SourceTables(spark, folder)["compra"])
 
 
 def dq_unknown_points_of_sale(spark: SparkSession, folder: str) -> DataFrame:
-    """Point-of-sale ids missing from the point-of-sale table."""
+    """Point-of-sale ids used by purchases or sales but missing from the table."""
     t = SourceTables(spark, folder)
     return checks.dq_unknown_points_of_sale(t["compra"], t["ventaestandar"], t["puntoventa"])
 
@@ -243,7 +259,8 @@ def dq_repeated_supplier_invoices(spark: SparkSession, folder: str) -> DataFrame
 
 
 def reconcile_facts_to_sources(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows and amounts of each fact against its source."""
+    """Rows and amounts of each fact against its source: what the load dropped or
+    multiplied."""
     wh = warehouse_for(spark, folder)
     return checks.reconcile_facts_to_sources(wh.t, wh)
 
@@ -346,7 +363,7 @@ def filing_status_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def company_activity_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """Companies per economic activity."""
+    """Number of client companies per resolved economic activity."""
     return analysis.company_activity_mix(warehouse_for(spark, folder).dim_company)
 
 
@@ -372,7 +389,8 @@ def tracking_filing_gaps(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def staff_headcount(spark: SparkSession, folder: str) -> DataFrame:
-    """Headcount by area, contract type and role."""
+    """Headcount (and payroll when salaries are given) by area, contract type and
+    role, without the placeholder person."""
     return analysis.staff_headcount(warehouse_for(spark, folder).dim_staff)
 
 
@@ -394,7 +412,7 @@ def purchase_message_stream(spark: SparkSession, folder: str,
 
 
 def decode_purchase_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Decoded purchase messages."""
+    """Purchase messages decoded permissively into nine typed invoice fields."""
     return S.decode_purchase_events(purchase_messages(spark, folder))
 
 
