@@ -159,7 +159,9 @@ def gold_fiscal_by_company_month(spark: SparkSession, folder: str) -> DataFrame:
 
 def lakehouse_refresh(spark: SparkSession, folder: str, root: str | None = None,
                       fmt: str = "parquet") -> DataFrame:
-    """Full medallion run into ``root`` (a fresh scratch folder by default)."""
+    """Bronze copies, silver clean tables and gold totals written under
+    ``root`` (a fresh scratch folder by default), each layer read back from
+    storage; returns each table's row count."""
     return run_lakehouse_refresh(spark, SourceTables(spark, folder),
                                  root or scratch_path(spark, "lakehouse"), fmt)
 
@@ -485,6 +487,8 @@ def publish_to_kafka(values: DataFrame, servers: str, topic: str) -> None:
 
 def warehouse_refresh(spark: SparkSession, folder: str, location: str | None = None,
                       fmt: str = "parquet") -> DataFrame:
-    """Rebuild the warehouse into ``location`` (a fresh scratch folder by default)."""
+    """Rebuild every warehouse table, dimensions before facts, into ``location``
+    (a fresh scratch folder by default), check what was written and return
+    each table's row count."""
     return run_warehouse_refresh(spark, SourceTables(spark, folder),
                                  location or scratch_path(spark, "warehouse"), fmt)
