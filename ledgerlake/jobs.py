@@ -390,6 +390,11 @@ def tracking_filing_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return analysis.tracking_filing_gaps(SourceTables(spark, folder)["seguimiento"])
 
 
+def vat_credit_by_account(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchases and VAT credit per ledger account, year and month."""
+    return analysis.vat_credit_by_account(warehouse_for(spark, folder))
+
+
 def staff_headcount(spark: SparkSession, folder: str) -> DataFrame:
     """Headcount (and payroll when salaries are given) by area, contract type and
     role, without the placeholder person."""

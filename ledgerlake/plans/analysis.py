@@ -328,3 +328,15 @@ def fixed_asset_depreciation(assets: DataFrame, accounts: DataFrame, as_of) -> D
                  F.sum("_dep").cast(SUM_MONEY).alias("depreciacion_acumulada"))
             .select("*", (F.col("valor_total") - F.col("depreciacion_acumulada"))
                     .cast(SUM_MONEY).alias("costo_neto")))
+
+
+def vat_credit_by_account(wh: Warehouse) -> DataFrame:
+    """Purchases and VAT credit per ledger account, year and month.
+
+    Over purchase fact rows dated by the calendar; a null account is its own
+    group. Amounts are exact sums with null as 0.
+    """
+    return (dated_purchases(wh).groupBy("id_cuenta", "anio", "mes")
+            .agg(F.count(F.lit(1)).alias("invoices"),
+                 _zsum("total_factura").alias("total_factura"),
+                 _zsum("credito_fiscal").alias("credito_fiscal")))

@@ -136,3 +136,7 @@ TRACKING_FILING_GAPS_SQL = f"""WITH seen AS (
 SELECT idempresa, CAST(floor(ym / 12) AS INTEGER) AS anio, CAST(ym % 12 + 1 AS INTEGER) AS mes
 FROM expected e
 WHERE NOT EXISTS (SELECT 1 FROM seen s WHERE s.idempresa = e.idempresa AND s.ym = e.ym)"""
+
+VAT_CREDIT_BY_ACCOUNT_SQL = _with(f"""SELECT id_cuenta, anio, mes, CAST(count(*) AS BIGINT) AS invoices,
+  {_sums(['total_factura', 'credito_fiscal'])}
+FROM dated GROUP BY 1, 2, 3""", _DATED)

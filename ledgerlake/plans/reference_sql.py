@@ -86,4 +86,5 @@ REFERENCE_SQL = {
     "company_activity_mix": A.COMPANY_ACTIVITY_MIX_SQL,
     "large_purchase_bank_coverage": A.LARGE_PURCHASE_BANK_COVERAGE_SQL,
     "tracking_filing_gaps": A.TRACKING_FILING_GAPS_SQL,
+    "vat_credit_by_account": A.VAT_CREDIT_BY_ACCOUNT_SQL,
 }
