@@ -1,4 +1,4 @@
-"""Data contracts: operational source columns, warehouse tables, event schema.
+"""Data definitions: operational source columns, warehouse tables, event schema.
 
 Only the columns the jobs use are declared for the operational tables; any other
 column passes through untouched. Money is ``decimal(18,2)`` at the source and

@@ -13,7 +13,7 @@ from ..schemas import SOURCE_COLUMNS
 
 
 def conform(df: DataFrame, table: str) -> DataFrame:
-    """Cast the declared columns of ``table`` to their contract types."""
+    """Cast the declared columns of ``table`` to their declared types."""
     declared = SOURCE_COLUMNS.get(table, {})
     cols = []
     for name, dtype in zip(df.columns, [f.dataType for f in df.schema.fields]):
@@ -24,7 +24,7 @@ def conform(df: DataFrame, table: str) -> DataFrame:
 
 
 def read_source(spark: SparkSession, folder: str, table: str, fmt: str = "parquet") -> DataFrame:
-    """Read ``folder/table.<fmt>`` (or ``folder/table``) with contract types."""
+    """Read ``folder/table.<fmt>`` (or ``folder/table``) with their declared types."""
     base = folder.rstrip("/")
     with_suffix = fmt in ("parquet", "orc", "json", "csv")
     path = f"{base}/{table}.{fmt}" if with_suffix else f"{base}/{table}"
