@@ -101,3 +101,26 @@ def test_quarantine_stream_splits_good_and_bad(spark, data_root, messages, tmp_p
     good = decode_purchase_events(mark_bad_messages(messages).where("NOT _bad"))
     assert sorted(rows_of_spark(spark.read.parquet(bronze)), key=repr) == sorted(
         rows_of_spark(good), key=repr)
+
+
+def test_hourly_monitor_equals_batch_whatever_the_batch_size(spark, data_root, messages,
+                                                            tmp_path):
+    src = os.path.join(data_root, "sf0.001")
+    inbox = str(tmp_path / "inbox")
+    _split_messages(src, inbox, 4)
+    expected = {}
+    for row, dec in zip(messages.orderBy("topic", "partition", "offset").collect(),
+                        decode_purchase_events(messages.orderBy("topic", "partition", "offset"))
+                        .collect()):
+        hour = row.timestamp.replace(minute=0, second=0, microsecond=0)
+        m, i, t = expected.get(hour, (0, 0, 0.0))
+        expected[hour] = (m + 1, i + (dec.idcompra is not None), t + (dec.totalFact or 0.0))
+    for per_trigger in (1, 4):
+        out = str(tmp_path / f"hourly-{per_trigger}")
+        purchase_events_by_hour(_stream(spark, inbox, messages.schema, per_trigger), out,
+                                out + "-ck").awaitTermination()
+        got = {r.window_start: (r.messages, r.invoices, r.total_fact)
+               for r in spark.read.parquet(out).collect()}
+        assert got.keys() == expected.keys()
+        for hour, (m, i, t) in expected.items():
+            assert got[hour][:2] == (m, i) and abs(got[hour][2] - t) < 1e-6
