@@ -222,3 +222,32 @@ def test_calendar_insert_skips_existing_keys(spark):
     new = W.dim_date(t["compra"], t["bancarizacion_detalle"], t["ventaestandar"],
                      t["seguimiento"], existing=existing)
     assert [r.id_fecha for r in new.collect()] == [20240103]
+
+
+def test_staff_assignments_fill_role_area_contract_and_nationality(spark):
+    persons = table(spark, "persona", [{"idpersona": 2, "fullname": "Ana Paz"},
+                                       {"idpersona": 3, "fullname": "Luis Rojas"}])
+    assignments = {
+        "af_personal": table(spark, "af_personal", [
+            {"idpersonal": 2, "cargo": 10, "area": 20, "relacionlab": 30, "nacionalidad": 40},
+            {"idpersonal": 3, "cargo": 99}]),
+        "af_cargo": table(spark, "af_cargo", [{"idcargo": 10, "descripcion": "Contador"}]),
+        "af_area": table(spark, "af_area", [{"idarea": 20, "descripcion": "Impuestos"}]),
+        "af_laboral": table(spark, "af_laboral", [{"idlaboral": 30, "laboral": "Eventual"}]),
+        "af_nacionalidades": table(spark, "af_nacionalidades", [{"idnac": 40, "pais": "Peruano"}]),
+    }
+    staff = {r.id_personal: r for r in W.dim_staff(persons, assignments).collect()}
+    assert (staff[2].cargo, staff[2].AREA, staff[2].relacion_laboral,
+            staff[2].nacionalidad) == ("Contador", "Impuestos", "Eventual", "Peruano")
+    assert (staff[3].cargo, staff[3].AREA, staff[3].relacion_laboral,
+            staff[3].nacionalidad) == ("Sin Cargo", "Sin Área", "Indefinido", "Boliviano(a)")
+    assert staff[1].nombre_completo == "Sin Responsable Asignado"
+
+
+def test_account_dimension_defaults_to_zero(spark):
+    accounts = table(spark, "cuenta", [{"idcuenta": 1, "cod": "1.2.1", "nombre": "Equipos"},
+                                       {"idcuenta": 2, "cod": "5.1", "nombre": "Gastos"}])
+    assets = table(spark, "af_cuentas", [{"codigo": "1.2.1", "vidautil": 4.0, "pdep": 25.0}])
+    got = {r.id_cuenta: (r.vida_util, r.porcentaje_depreciacion)
+           for r in W.dim_account(accounts, assets).collect()}
+    assert got == {1: (4.0, 25.0), 2: (0.0, 0.0)}
