@@ -216,7 +216,8 @@ def test_gold_month_groups_keep_raw_text(spark):
 
 
 def test_calendar_insert_skips_existing_keys(spark):
-    t = Tables(spark, compra=[{"fechaProv": dt.date(2024, 1, 2)}, {"fechaProv": dt.date(2024, 1, 3)}])
+    t = Tables(spark, compra=[{"fechaProv": dt.date(2024, 1, 2)},
+                              {"fechaProv": dt.date(2024, 1, 3)}])
     existing = W.dim_date(t["compra"].where(F.col("fechaProv") == dt.date(2024, 1, 2)),
                           t["bancarizacion_detalle"], t["ventaestandar"], t["seguimiento"])
     new = W.dim_date(t["compra"], t["bancarizacion_detalle"], t["ventaestandar"],
