@@ -93,20 +93,30 @@ class Mixer:
             weights = np.repeat(np.eye(len(ORDERS) + 1, len(ORDERS), -1), LEVELS, axis=0)
         self.weights = weights
         self.refined = refined
+        # What every counter says, for predictions that leave no word out.
+        self.ready: tuple[np.ndarray, np.ndarray] | None = None
         self.mass = np.full(GATES, 1e-9)
         self.slopes = np.full(self.weights.shape, 1e-4)
         self.seen = np.zeros((2, GATES * STEPS))
 
-    def _inputs(self, bit: np.ndarray, slots: list[np.ndarray], left_out: int):
-        inputs, gate = np.empty((len(ORDERS), len(bit))), np.zeros(len(bit), np.int64)
+    @staticmethod
+    def _read(zero: np.ndarray, one: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A counter's prediction and its level: 0 if it is empty."""
+        total = zero + one
+        level = np.searchsorted((1, *KNOWN_SINCE), total, "right").astype(np.uint8)
+        return np.log((one + 0.4) / (zero + 0.4)), level
+
+    def _inputs(self, bit: np.ndarray, slots: list[np.ndarray], left_out: bool):
+        inputs, gate = np.empty((len(ORDERS), len(bit)), np.float32), np.zeros(len(bit), np.int64)
+        if not left_out and self.ready is None:
+            self.ready = self._read(self.tables[::2], self.tables[1::2])
         for order, slot in enumerate(slots):
-            zero, one = self.tables[slot], self.tables[slot + 1]
             if left_out:
-                zero, one = np.maximum(zero - (bit == 0), 0), np.maximum(one - bit, 0)
-            inputs[order] = np.log((one + 0.4) / (zero + 0.4))
-            total = zero + one
-            level = sum((total >= seen).astype(np.int64) for seen in KNOWN_SINCE)
-            gate = np.where(total > 0, (order + 1) * LEVELS + level, gate)
+                zero, one = self.tables[slot], self.tables[slot + 1]
+                inputs[order], level = self._read(np.maximum(zero - (bit == 0), 0), np.maximum(one - bit, 0))
+            else:
+                inputs[order], level = (part[slot >> 1] for part in self.ready)
+            gate = np.where(level > 0, (order + 1) * LEVELS + level - 1, gate)
         return inputs, gate
 
     def _mix(self, inputs: np.ndarray, gate: np.ndarray) -> np.ndarray:
@@ -122,7 +132,7 @@ class Mixer:
         """Predict each bit, then move the weights of its gate towards it."""
         weight = spelling.weight
         for bit, slots in spelling.bits():
-            inputs, gate = self._inputs(bit, slots, left_out=1)
+            inputs, gate = self._inputs(bit, slots, left_out=True)
             p = self._mix(inputs, gate)
             step = self._step(p, gate)
             self.seen += [np.bincount(step, weight, GATES * STEPS),
@@ -138,7 +148,7 @@ class Mixer:
         """Log10 probability of each word with its ending space."""
         total = np.zeros(len(spelling.byte))
         for bit, slots in spelling.bits():
-            inputs, gate = self._inputs(bit, slots, left_out=0)
+            inputs, gate = self._inputs(bit, slots, left_out=False)
             p = self._mix(inputs, gate)
             if self.refined is not None:
                 p = (p + self.refined[self._step(p, gate)]) / 2

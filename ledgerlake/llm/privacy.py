@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .text import GAP, ascii_lower, computed
+from .text import GAP, ascii_lower, stored
 
 # Patterns find leftmost matches and never give characters back, which keeps
 # them linear on long texts. A match may not start inside a run that an earlier
@@ -35,8 +35,8 @@ STRIDE = 256
 # Words looked at on either side of a value, found within so many characters.
 NEAR_WORDS, NEAR_CHARS = 5, 80
 # A word discloses a value if this share of its documents hold it near that
-# value, in at least so many different contexts.
-CERTAINTY, CONTEXTS = 0.8, 3
+# value, in at least so many different contexts, and in a different one in most.
+CERTAINTY, CONTEXTS, VARIETY = 0.8, 3, 0.75
 MARKS = r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$"
 
 
@@ -111,8 +111,10 @@ def _plain_words(text: Column) -> Column:
     return F.array_remove(bare, "")
 
 
-def disclosing_terms(found: DataFrame) -> DataFrame:
-    """``(term)``: words that give away a value of ``found(row, text, spans)``."""
+def terms_near_values(found: DataFrame) -> DataFrame:
+    """``(term, docs)``: words near a value of ``found(row, text, spans)`` in
+    several different contexts, with the number of documents that hold them
+    near the value they are most often seen with."""
     near = (found.select("row", "text", F.explode("spans").alias("s")).select(
         "row", F.xxhash64("s.kind", F.lower("s.hit")).alias("value"),
         F.slice(F.reverse(_plain_words(F.substring(
@@ -120,13 +122,15 @@ def disclosing_terms(found: DataFrame) -> DataFrame:
             F.least(F.col("s.start"), F.lit(NEAR_CHARS))))), 1, NEAR_WORDS).alias("before"),
         F.slice(_plain_words(F.substring(F.col("text"), F.col("s.end") + 1, F.lit(NEAR_CHARS))), 1,
                 NEAR_WORDS).alias("after")))
-    pairs = (near.select("row", "value", F.xxhash64("before", "after").alias("context"),
+    # Copies of a text, edited ones too, mostly repeat the words around a value;
+    # only terms whose surroundings differ on both sides count as seen anew.
+    seen = F.least(F.approx_count_distinct("before"), F.approx_count_distinct("after"))
+    pairs = (near.select("row", "value", F.xxhash64("before").alias("before"), F.xxhash64("after").alias("after"),
                          F.explode(F.array_distinct(F.concat("before", "after"))).alias("term"))
-             .groupBy("row", "value", "term").agg(F.min("context").alias("context"))
-             .groupBy("value", "term", "context").agg(F.count(F.lit(1)).alias("docs"))
-             .groupBy("value", "term").agg(F.sum("docs").alias("docs"), F.count(F.lit(1)).alias("contexts"))
-             .where(F.col("contexts") >= CONTEXTS))
-    return computed(pairs.groupBy("term").agg(F.max("docs").alias("docs")))
+             .groupBy("row", "value", "term").agg(F.min("before").alias("before"), F.min("after").alias("after"))
+             .groupBy("value", "term").agg(F.count(F.lit(1)).alias("docs"), seen.alias("contexts"))
+             .where((F.col("contexts") >= CONTEXTS) & (F.col("contexts") >= VARIETY * F.col("docs"))))
+    return pairs.groupBy("term").agg(F.max("docs").alias("docs"))
 
 
 def protected_spans(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -142,24 +146,26 @@ def protected_spans(docs: DataFrame, text: str = "text") -> DataFrame:
     based = docs.withColumn("spans", F.array_sort(F.concat(*[_spans(value, kind) for kind in PATTERNS])))
     found = based.where(F.size("spans") > 0).select(
         F.monotonically_increasing_id().alias("row"), value.alias("text"), "spans")
-    near = disclosing_terms(found)
-    spread = (docs.select(F.explode(F.array_distinct(_plain_words(value))).alias("term"))
-              .join(near.select("term"), "term").groupBy("term").agg(F.count(F.lit(1)).alias("all")))
-    terms = computed(near.join(spread, "term").where(F.col("docs") >= CERTAINTY * F.col("all"))
-                     .select("term"))
+    near = stored(terms_near_values(found), "near-terms")
+    if near.isEmpty():
+        return based
+    held = docs.select(value.alias("text"), F.explode(F.array_distinct(_plain_words(value))).alias("term"))
+    spread = held.join(near, "term").groupBy("term").agg(F.count(F.lit(1)).alias("all"),
+                                                         F.first("docs").alias("docs"))
+    terms = stored(spread.where(F.col("docs") >= CERTAINTY * F.col("all")).select("term"), "terms")
     if terms.isEmpty():
         return based
     # Texts are known by their hash; equal texts hold the same terms.
     digest = F.sha2(value, 256)
-    held = (docs.select(digest.alias("_text"), F.explode(F.array_distinct(_plain_words(value))).alias("term"))
-            .distinct().join(terms, "term").groupBy("_text").agg(F.collect_set("term").alias("_terms")))
+    listed = stored(held.join(terms, "term").groupBy(F.sha2("text", 256).alias("_text"))
+                    .agg(F.collect_set("term").alias("_terms")), "texts-with-terms")
     words = F.transform(F.filter(matches(value, r"[\p{L}\p{N}](?:[^\x20\x09-\x0D]*[\p{L}\p{N}])?"),
                                  lambda m: F.array_contains("_terms", ascii_lower(m["hit"]))),
                         lambda m: F.struct(m["start"].alias("start"), F.lit(len(KINDS) - 1).alias("kind"),
                                            m["end"].alias("end"), m["hit"].alias("hit")))
     apart = F.filter(words, lambda w: ~F.exists("spans", lambda s: (s["start"] < w["end"])
                                                 & (w["start"] < s["end"])))
-    return (based.withColumn("_text", digest).join(held, "_text", "left")
+    return (based.withColumn("_text", digest).join(listed, "_text", "left")
             .withColumn("spans", F.when(F.col("_terms").isNotNull(), F.array_sort(F.concat("spans", apart)))
                         .otherwise(F.col("spans"))).select(*based.columns))
 

@@ -7,7 +7,7 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..session import scratch_root
+from ..session import scratch_path, scratch_root
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # White space is the space and the control characters tab to carriage return.
@@ -40,6 +40,17 @@ def computed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """A small lookup table written as Parquet into the shared scratch folder.
+
+    Unlike a checkpoint, files tell their size, so Spark broadcasts the table
+    where it fits and shuffles where it doesn't.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def without_keys(docs: DataFrame, rejected: DataFrame, key: str) -> DataFrame:
     """The rows of ``docs`` whose ``key`` is not in ``rejected``; null is a key."""
     gone = rejected.select(F.col(key).alias("_rejected")).distinct()
