@@ -19,7 +19,7 @@ ORDERS = (1, 2, 3, 4, 6, None)
 SLOT_BITS = (16, 18, 20, 20, 20, 21)
 STARTS = np.cumsum([0] + [2 << b for b in SLOT_BITS])
 # Bytes predicted at once: while counting and scoring, and for one learning step.
-CHUNK_BYTES, STEP_BYTES = 1 << 19, 1 << 14
+CHUNK_BYTES, STEP_BYTES = 1 << 20, 1 << 15
 # Levels of how often the longest known context was seen, and steps of the final table.
 LEVELS, STEPS = 6, 81
 KNOWN_SINCE = (3, 16, 128, 1024, 8192)
@@ -76,10 +76,15 @@ def chunks(words: list[bytes], counts: np.ndarray, size: int):
 
 
 def count_bits(tables: np.ndarray, spelling: Spelling) -> None:
-    """Add the words' bits to ``tables``: zeros at a counter, ones after it."""
+    """Add the words' bits to ``tables``: zeros at a counter, ones after it. The
+    whole past of a word seen once foretells no other word and is left out."""
+    again = spelling.weight > 1
     for bit, slots in spelling.bits():
-        for slot, at, end in zip(slots, STARTS, STARTS[1:]):
-            tables[at:end] += np.bincount(slot + bit - at, spelling.weight, end - at)
+        for order, slot, at, end in zip(ORDERS, slots, STARTS, STARTS[1:]):
+            place, weight = slot + bit - at, spelling.weight
+            if order is None:
+                place, weight = place[again], weight[again]
+            tables[at:end] += np.bincount(place, weight, end - at)
 
 
 class Mixer:
