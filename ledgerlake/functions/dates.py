@@ -5,7 +5,8 @@ Tracking records carry the month as free text. Two rules read it:
 * the calendar rule accepts only a Spanish month name (case and accents
   ignored, blanks not) and reads anything else as January;
 * the fact rule does the same, but also reads a text of ASCII digits as its
-  number ("03" is March, "13" stays 13 and later matches no calendar day).
+  number ("03" is March, "13" stays 13 and later matches no calendar day, nor
+  does a number too large to hold, which reads as the largest integer).
 """
 
 from __future__ import annotations
@@ -52,7 +53,7 @@ def calendar_month(text: Column | str) -> Column:
 def fact_month(text: Column | str) -> Column:
     """Like :func:`calendar_month`, but an all-digit text reads as its integer."""
     text = _col(text)
-    digits = F.when(text.rlike("^[0-9]+$"), text.try_cast("int"))
+    digits = F.when(text.rlike(r"^[0-9]+\z"), F.coalesce(text.try_cast("int"), F.lit(2**31 - 1)))
     return F.coalesce(_spanish_month_number(text), digits, F.lit(1)).cast("int")
 
 

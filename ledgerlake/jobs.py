@@ -97,7 +97,8 @@ def fact_fiscal(spark: SparkSession, folder: str) -> DataFrame:
 def report_purchases(spark: SparkSession, folder: str) -> DataFrame:
     """Purchase reporting view (registered as ``v_compras_fiscal``)."""
     wh = warehouse_for(spark, folder)
-    return reports.report_purchases(wh.fact_purchases, wh.dim_date, wh.dim_company, wh.dim_supplier)
+    return reports.report_purchases(wh.fact_purchases, wh.dim_date, wh.dim_company, wh.dim_supplier,
+                                    wh.dim_account)
 
 
 def report_bank_payments(spark: SparkSession, folder: str) -> DataFrame:
@@ -387,7 +388,9 @@ def large_purchase_bank_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 def tracking_filing_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Months missing from each company's monthly tracking records."""
-    return analysis.tracking_filing_gaps(SourceTables(spark, folder)["seguimiento"])
+    t = SourceTables(spark, folder)
+    return analysis.tracking_filing_gaps(t["seguimiento"], [t["compra"].select("fechaProv"),
+                                                            t["ventaestandar"].select("fechaCliente")])
 
 
 def vat_credit_by_account(spark: SparkSession, folder: str) -> DataFrame:
@@ -396,9 +399,30 @@ def vat_credit_by_account(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def staff_headcount(spark: SparkSession, folder: str) -> DataFrame:
-    """Headcount (and payroll when salaries are given) by area, contract type and
-    role, without the placeholder person."""
-    return analysis.staff_headcount(warehouse_for(spark, folder).dim_staff)
+    """Headcount and payroll by area, contract type and role, without the
+    placeholder person."""
+    wh = warehouse_for(spark, folder)
+    return analysis.staff_headcount(wh.dim_staff, wh.t["af_personal"])
+
+
+def dim_account(spark: SparkSession, folder: str) -> DataFrame:
+    """Ledger accounts with the useful life and depreciation rate of their code."""
+    return warehouse_for(spark, folder).dim_account
+
+
+def fixed_asset_depreciation(spark: SparkSession, folder: str) -> DataFrame:
+    """Value, accumulated depreciation and net cost of fixed assets by unit,
+    account code and state, as of the latest purchase invoice."""
+    t = SourceTables(spark, folder)
+    as_of = t["compra"].agg(F.max("fechaProv")).first()[0]
+    clean = lambda c: F.initcap(F.trim(c)).alias(c)
+    assets = t["af_activos"].distinct().select(
+        F.col("idactivo").alias("id_activo"), clean("unidad"), F.col("codigo").alias("id_cuenta"),
+        clean("estado"), "costo", F.col("fechaadq").alias("fecha_alta"))
+    rates = t["af_cuentas"].select(F.col("codigo").alias("id_cuenta"), F.col("codigo").alias("codigo_cuenta"),
+                                   F.col("vidautil").alias("vida_util"), F.col("pdep").alias("porcentaje_depreciacion"))
+    return analysis.fixed_asset_depreciation(assets, rates, as_of).drop("id_cuenta")
+
 
 
 # ------------------------------------------------------------ streaming

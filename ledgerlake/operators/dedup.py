@@ -5,62 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .lookup import DEFAULT_BROADCAST_ROWS, materialize
 
-
-def _first_per_key(df: DataFrame, key: str, rest: list[str]) -> DataFrame:
-    return (df.groupBy(key)
-            .agg(F.min(F.struct(*rest)).alias("_winner"))
-            .select(*[F.col(key) if c == key else F.col("_winner")[c].alias(c)
-                      for c in df.columns]))
-
-
-def _repeated_keys(df: DataFrame, key: str) -> DataFrame:
-    """Key values (null included) held by two or more rows, computed once."""
-    return materialize(df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-                       .where(F.col("_n") > 1).select(F.col(key).alias("_key")))
-
-
-def distinct_rows(df: DataFrame, key: str,
-                  max_repeated_keys: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``df.distinct()`` that only shuffles rows whose ``key`` repeats.
-
-    Two equal rows share their key, so a row whose key occurs once is
-    distinct from every other row and passes through unchanged. When the
-    repeated keys are few they are broadcast and only their rows go through
-    ``distinct``; otherwise every row does.
-    """
-    repeated = _repeated_keys(df, key)
-    if repeated.limit(max_repeated_keys + 1).count() > max_repeated_keys:
-        return df.distinct()
-    keys = F.broadcast(repeated)
-    same = F.col(key).eqNullSafe(F.col("_key"))
-    return (df.join(keys, same, "left_anti")
-            .unionByName(df.join(keys, same, "left_semi").distinct()))
-
-
-def keep_first_by_key(df: DataFrame, key: str,
-                      max_repeated_keys: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def keep_first_by_key(df: DataFrame, key: str) -> DataFrame:
     """One row per ``key`` value (all null keys together give one row).
 
     The kept row is the smallest in ascending order of the remaining columns,
-    taken in table order, nulls first and strings in binary order.
-
-    Only the key column is shuffled to find the keys that repeat. When those
-    keys are few (at most ``max_repeated_keys``), rows with a unique key pass
-    through without any shuffle and only the repeated ones are reduced;
-    otherwise every row goes through the reduction. The reduction is a ``min``
-    over a struct, combined on the map side, so a hot key is never gathered
-    in one task.
+    taken in table order, nulls first and strings in binary order. It is one
+    reduction, a ``min`` over a struct that is combined on the map side, so a
+    hot key is never gathered in one task.
     """
     rest = [c for c in df.columns if c != key]
     if not rest:
         return df.select(key).distinct()
-    repeated = _repeated_keys(df, key)
-    if repeated.limit(max_repeated_keys + 1).count() > max_repeated_keys:
-        return _first_per_key(df, key, rest)
-    keys = F.broadcast(repeated)
-    same = F.col(key).eqNullSafe(F.col("_key"))
-    unique_rows = df.join(keys, same, "left_anti")
-    repeated_rows = df.join(keys, same, "left_semi")
-    return unique_rows.unionByName(_first_per_key(repeated_rows, key, rest))
+    return (df.groupBy(key)
+            .agg(F.min(F.struct(*rest)).alias("_winner"))
+            .select(*[F.col(key) if c == key else F.col("_winner")[c].alias(c)
+                      for c in df.columns]))

@@ -6,10 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-# Row bound below which a lookup side is broadcast after counting it.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared scratch folder and read it from there.
 
@@ -21,22 +17,23 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``df`` materialised once, marked for broadcast when it has at most
-    ``max_rows`` rows.
+def stored_lookup(df: DataFrame, name: str = "lookup") -> DataFrame:
+    """A lookup table written as Parquet into the shared scratch folder.
 
-    The lookup (typically a small aggregate) is checkpointed to the shared
-    scratch folder, counted there, and joined from there, so it is computed
-    once and the large side of the join is never shuffled when the lookup fits
-    in memory. Above the bound the join stays a shuffle join, where adaptive
-    execution splits skewed keys.
+    It is computed once, and its files tell how large it is, so Spark joins it
+    by broadcast up to ``spark.sql.autoBroadcastJoinThreshold`` and by a shuffle
+    beyond, where adaptive execution splits skewed keys.
     """
-    fixed = materialize(df)
-    return F.broadcast(fixed) if fixed.limit(max_rows + 1).count() <= max_rows else fixed
+    from ..session import scratch_path
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def insert_new_keys(rows: DataFrame, target: DataFrame | None, key: str) -> DataFrame:
-    """Rows whose ``key`` is not yet present in ``target`` (``INSERT IGNORE``)."""
+    """One row per ``key`` not yet present in ``target`` (``INSERT IGNORE``); of
+    rows that repeat a key, one is kept."""
+    rows = rows.dropDuplicates([key])
     if target is None:
         return rows
     return rows.join(target.select(key), key, "left_anti")

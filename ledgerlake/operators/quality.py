@@ -18,12 +18,12 @@ def duplicate_keys(df: DataFrame, table: str, key: str) -> DataFrame:
     compared just for those keys (``min`` and ``max`` of the row agree
     exactly when all its rows are equal).
     """
-    from .lookup import broadcast_if_small
+    from .lookup import stored_lookup
     rest = [c for c in df.columns if c != key]
     repeated = (df.where(F.col(key).isNotNull()).groupBy(key)
                 .agg(F.count(F.lit(1)).alias("occurrences"))
                 .where(F.col("occurrences") > 1))
-    rows = df.join(broadcast_if_small(repeated.select(key)), key, "left_semi")
+    rows = df.join(stored_lookup(repeated.select(key)), key, "left_semi")
     row = F.struct(*rest) if rest else F.lit(0)
     same = (rows.groupBy(key)
             .agg(F.count(F.lit(1)).alias("occurrences"),

@@ -8,11 +8,13 @@ so the expensive operators only see one row per group.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..schemas import SUM_FISCAL, SUM_MONEY
-from .warehouse import Warehouse
+from .warehouse import STAFF_DEFAULTS, Warehouse
 
 # Payments at or above this amount (BOB) must be made through a bank.
 BANK_REPORTING_THRESHOLD = 50000
@@ -218,21 +220,26 @@ def approx_invoice_amount_quantiles(wh: Warehouse, accuracy: int = 10000) -> Dat
                     F.col("_q")[1].alias("p90")))
 
 
-def staff_headcount(staff: DataFrame, salaries: DataFrame | None = None,
-                    placeholder_id: int = 1) -> DataFrame:
-    """Headcount, and payroll when a salary table is given, by area, contract and role.
+def staff_headcount(staff: DataFrame, posts: DataFrame, placeholder_id: int = 1) -> DataFrame:
+    """Headcount and monthly payroll by area, contract type and role.
 
-    ``salaries`` holds (id_personal, salario). The placeholder person is left out.
+    ``posts`` holds (idpersonal, cargo, area, relacionlab, sueldos). A person
+    earns the salary with the latest day, the higher one if two start on it; a
+    person without a post gets the default labels and no salary. Labels that
+    differ only in case are one group. The placeholder person is left out.
     """
-    people = staff.where(F.col("id_personal") != placeholder_id)
-    if salaries is not None:
-        pay = salaries.groupBy("id_personal").agg(F.sum("salario").alias("_pay"))
-        people = people.join(pay, "id_personal", "left")
-    else:
-        people = people.withColumn("_pay", F.lit(None).cast("decimal(18,2)"))
-    return (people.groupBy("AREA", "relacion_laboral", "cargo")
-            .agg(F.count(F.lit(1)).alias("headcount"),
-                 F.sum("_pay").cast(SUM_MONEY).alias("payroll")))
+    paid = F.filter("sueldos", lambda s: s["desde"].isNotNull() & s["sueldo"].isNotNull())
+    people = (staff.where(F.col("id_personal") != placeholder_id).select("id_personal")
+              .join(posts.withColumnRenamed("idpersonal", "id_personal"), "id_personal", "left")
+              .withColumn("_pay", F.array_max(F.transform(paid, lambda s: F.struct(
+                  s["desde"], s["sueldo"])))["sueldo"]))
+    labels = {"AREA": "area", "relacion_laboral": "relacionlab", "cargo": "cargo"}
+    labelled = people.select("_pay", *[F.coalesce(F.trim(c), F.lit(STAFF_DEFAULTS[name])).alias(name)
+                                       for name, c in labels.items()])
+    return (labelled.groupBy(*[F.lower(name).alias(f"_{name}") for name in labels])
+            .agg(*[F.min(name).alias(name) for name in labels],
+                 F.count(F.lit(1)).alias("headcount"), F.sum("_pay").cast(SUM_MONEY).alias("payroll"))
+            .select(*labels, "headcount", "payroll"))
 
 
 def large_purchase_bank_coverage(wh: Warehouse, bank_payments: DataFrame,
@@ -277,13 +284,14 @@ def large_purchase_bank_coverage(wh: Warehouse, bank_payments: DataFrame,
                       "banked_amount", gap.cast(SUM_MONEY).alias("unbanked_amount"))
 
 
-def tracking_filing_gaps(tracking: DataFrame) -> DataFrame:
-    """Months without a tracking record between a company's first and last one.
+def tracking_filing_gaps(tracking: DataFrame, activity: list[DataFrame]) -> DataFrame:
+    """Months in which a company should have filed but has no tracking record.
 
-    Months are read with the fact rule; records without company, year or a
-    month 1-12 are ignored. The expected months per company are generated
-    from its own span (one row per month), so the work grows with the span,
-    not with the number of records.
+    A record is expected for every month between a company's first and last one
+    in which the office recorded any business: ``activity`` holds tables of one
+    date column, sales and purchases. So a record with a mistyped year adds no
+    months nobody worked in. Months are read with the fact rule; records without
+    company, year or a month 1-12 are ignored.
     """
     from ..functions import fact_month
     m = fact_month("mes")
@@ -291,9 +299,14 @@ def tracking_filing_gaps(tracking: DataFrame) -> DataFrame:
                            & m.between(1, 12))
             .select("idempresa", (F.col("ano").cast("bigint") * 12 + m - 1).alias("_ym"))
             .distinct())
+    day = lambda df: F.col(df.columns[0])
+    months = reduce(DataFrame.union, [
+        df.where(day(df).isNotNull()).select((F.year(day(df)).cast("bigint") * 12 + F.month(day(df)) - 1)
+                                             .alias("_ym")).distinct() for df in activity]).distinct()
     spans = seen.groupBy("idempresa").agg(F.min("_ym").alias("_lo"), F.max("_ym").alias("_hi"))
-    expected = spans.select("idempresa", F.explode(F.sequence("_lo", "_hi")).alias("_ym"))
-    missing = expected.join(seen, ["idempresa", "_ym"], "left_anti")
+    # Months are bounded by the calendar.
+    expected = spans.join(F.broadcast(months), F.col("_ym").between(F.col("_lo"), F.col("_hi")))
+    missing = expected.select("idempresa", "_ym").join(seen, ["idempresa", "_ym"], "left_anti")
     return missing.select("idempresa", F.floor(F.col("_ym") / 12).cast("int").alias("anio"),
                           (F.col("_ym") % 12 + 1).cast("int").alias("mes"))
 
@@ -309,10 +322,10 @@ def fixed_asset_depreciation(assets: DataFrame, accounts: DataFrame, as_of) -> D
     date column) and never exceeds the cost. Each asset is one row; the
     account dimension is joined once per account (broadcast when small).
     """
-    from ..operators import broadcast_if_small
+    from ..operators import stored_lookup
     rate = (F.when(F.col("porcentaje_depreciacion") > 0, F.col("porcentaje_depreciacion") / 100)
             .when(F.col("vida_util") > 0, 1 / F.col("vida_util")).otherwise(F.lit(0.0)))
-    accts = broadcast_if_small(accounts.select("id_cuenta", "codigo_cuenta",
+    accts = stored_lookup(accounts.select("id_cuenta", "codigo_cuenta",
                                                rate.cast("double").alias("_rate")))
     as_of_col = as_of if hasattr(as_of, "alias") else F.lit(as_of).cast("date")
     years = F.greatest(F.months_between(as_of_col, F.col("fecha_alta")) / 12, F.lit(0.0))

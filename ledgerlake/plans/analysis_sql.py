@@ -130,8 +130,13 @@ TRACKING_FILING_GAPS_SQL = f"""WITH seen AS (
   SELECT DISTINCT idempresa, CAST(ano AS BIGINT) * 12 + {fact_month_sql('mes')} - 1 AS ym
   FROM seguimiento
   WHERE idempresa IS NOT NULL AND ano IS NOT NULL AND {fact_month_sql('mes')} BETWEEN 1 AND 12
+), months AS (
+  SELECT year(fechaProv) * 12 + month(fechaProv) - 1 AS ym FROM compra WHERE fechaProv IS NOT NULL
+  UNION SELECT year(fechaCliente) * 12 + month(fechaCliente) - 1 FROM ventaestandar
+  WHERE fechaCliente IS NOT NULL
 ), expected AS (
-  SELECT idempresa, unnest(range(min(ym), max(ym) + 1)) AS ym FROM seen GROUP BY idempresa
+  SELECT idempresa, ym FROM months, (SELECT idempresa, min(ym) AS lo, max(ym) AS hi FROM seen GROUP BY 1)
+  WHERE ym BETWEEN lo AND hi
 )
 SELECT idempresa, CAST(floor(ym / 12) AS INTEGER) AS anio, CAST(ym % 12 + 1 AS INTEGER) AS mes
 FROM expected e

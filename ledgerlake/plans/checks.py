@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions import bank_tax_id, date_key_from_parts, fact_month, supplier_name_key
 from ..functions import vat_credit_expected
-from ..operators import (broadcast_if_small, distinct_rows, duplicate_keys, orphan_keys_of,
+from ..operators import (stored_lookup, duplicate_keys, orphan_keys_of,
                          rule_violations)
 from ..schemas import MAX_LENGTHS, SOURCE_KEYS, SUM_MONEY, WAREHOUSE_SCHEMAS
 from .warehouse import FISCAL_COLUMNS, Warehouse
@@ -116,7 +116,7 @@ def dq_unmatched_bank_payments(payments: DataFrame, matches: DataFrame) -> DataF
     """Payments whose typed bank tax id is null or matches no bank, per typed text."""
     matched = (matches.where(F.col("id_entidad").isNotNull())
                .select("nit_entidad_financiera").distinct())
-    return (payments.join(broadcast_if_small(matched), "nit_entidad_financiera", "left_anti")
+    return (payments.join(stored_lookup(matched), "nit_entidad_financiera", "left_anti")
             .groupBy("nit_entidad_financiera")
             .agg(F.count(F.lit(1)).alias("payments"),
                  F.sum(F.coalesce("monto_percibido", F.lit(0).cast("decimal(18,2)")))
@@ -209,14 +209,14 @@ def _declared_vs_recorded(tracking: DataFrame, declared_col: str, records: DataF
                           points_of_sale: DataFrame, names: tuple[str, str]) -> DataFrame:
     declared_name, recorded_name = names
     month = fact_month("mes")
-    declared = (distinct_rows(tracking, "idsgto")
+    declared = (tracking.distinct()
                 .where(F.col("idempresa").isNotNull() & F.col("ano").isNotNull()
                        & month.between(1, 12))
                 .groupBy("idempresa", F.col("ano").alias("anio"), month.alias("mes"))
                 .agg(F.sum(F.coalesce(declared_col, F.lit(0).cast("decimal(18,2)"))).alias("_d")))
     owners = points_of_sale.where(F.col("idEmpresa").isNotNull()).select(
         "idPuntoVenta", F.col("idEmpresa").alias("idempresa"))
-    recorded = (distinct_rows(records, record_key).where(F.col(date_col).isNotNull())
+    recorded = (records.distinct().where(F.col(date_col).isNotNull())
                 .join(owners, "idPuntoVenta")
                 .groupBy("idempresa", F.year(date_col).alias("anio"),
                          F.month(date_col).alias("mes"))

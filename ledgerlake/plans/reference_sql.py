@@ -31,6 +31,7 @@ REFERENCE_SQL = {
     "dim_date": W.DIM_DATE_SQL,
     "dim_company": W.DIM_COMPANY_SQL,
     "dim_supplier": W.DIM_SUPPLIER_SQL,
+    "dim_account": W.DIM_ACCOUNT_SQL,
     "dim_bank": W.DIM_BANK_SQL,
     "dim_staff": W.DIM_STAFF_SQL,
     "tracking_month_parse": C.TRACKING_MONTH_PARSE_SQL,

@@ -56,7 +56,8 @@ def warehouse_refresh(spark: SparkSession, tables, location: str, fmt: str = "pa
     t = tables
     wh = W.Warehouse(t)
     # The calendar is small (one row per observed day): one file, in key order.
-    calendar = wh.dim_date.coalesce(1).sortWithinPartitions("id_fecha")
+    # Days are collected in many tasks; only finished ones move to the last.
+    calendar = wh.dim_date.repartition(1).sortWithinPartitions("id_fecha")
     for name, df in [("d_tiempo", calendar), ("d_empresa", wh.dim_company),
                      ("d_proveedor", wh.dim_supplier), ("d_entidad_financiera", wh.dim_bank),
                      ("d_personal", wh.dim_staff)]:

@@ -7,13 +7,14 @@ _F = "DECIMAL(18,5)"
 REPORT_CTES = WAREHOUSE_CTES + f""",
 report_purchases AS (
   SELECT f.id_fact_compra, t.fecha, t.anio, t.nombre_mes, e.razon_social AS empresa_cliente,
-         s.nit_proveedor, s.razon_social AS proveedor, CAST(NULL AS VARCHAR) AS codigo_cuenta,
-         CAST(NULL AS VARCHAR) AS cuenta_contable, f.total_factura, f.importe_neto,
+         s.nit_proveedor, s.razon_social AS proveedor, c.cod AS codigo_cuenta,
+         c.nombre AS cuenta_contable, f.total_factura, f.importe_neto,
          f.credito_fiscal, f.descuentos
   FROM fact_purchases f
   JOIN dim_date t ON f.id_fecha = t.id_fecha
   JOIN dim_company e ON f.id_empresa = e.id_empresa
   JOIN dim_supplier s ON f.id_proveedor = s.id_proveedor
+  LEFT JOIN cuenta c ON f.id_cuenta = c.idcuenta
 ),
 report_bank_payments AS (
   SELECT f.id_fact_bancarizacion, t.fecha, t.anio, t.nombre_mes, e.razon_social AS empresa,

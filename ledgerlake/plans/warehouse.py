@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from ..functions import (bank_tax_id, calendar_month, date_key, date_key_from_parts,
                          english_month_name, fact_month, filing_status, full_name,
                          month_start, supplier_name_key, transaction_tax, zero_if_null)
-from ..operators import (add_row_if_key_free, broadcast_if_small, insert_new_keys,
+from ..operators import (add_row_if_key_free, stored_lookup, insert_new_keys,
                          keep_first_by_key, materialize, stack_branches, with_sequence_ids)
 from ..schemas import FISCAL, MONEY
 
@@ -207,7 +207,7 @@ def purchase_rows(compra: DataFrame, points_of_sale: DataFrame,
     """
     owners = points_of_sale.select("idPuntoVenta", F.col("idEmpresa").alias("id_empresa"))
     return (compra.join(owners, "idPuntoVenta")
-            .join(broadcast_if_small(supplier_map), ["nitProv", "razonSocialProv"])
+            .join(stored_lookup(supplier_map), ["nitProv", "razonSocialProv"])
             .select(F.col("idcompra").alias("id_compra_oltp"),
                     date_key("fechaProv").alias("id_fecha"), "id_empresa", "id_proveedor",
                     F.col("idcuenta").alias("id_cuenta"),
@@ -247,7 +247,7 @@ def bank_payment_rows(payments: DataFrame, matches: DataFrame) -> DataFrame:
     The match list has one row per distinct typed tax id and bank; it is
     broadcast when under the row bound, so payments are not shuffled for it.
     """
-    pairs = broadcast_if_small(matches.select("nit_entidad_financiera", "id_entidad"))
+    pairs = stored_lookup(matches.select("nit_entidad_financiera", "id_entidad"))
     return (payments.join(pairs, "nit_entidad_financiera", "left")
             .select(F.col("iddetalle").alias("id_detalle_oltp"),
                     date_key("fecha").alias("id_fecha"),
@@ -265,7 +265,7 @@ def fact_bank_payments(rows: DataFrame) -> DataFrame:
 
 def staff_ids(staff: DataFrame) -> DataFrame:
     """Distinct staff ids as ``_staff``, broadcast when under the row bound."""
-    return broadcast_if_small(staff.select(F.col("id_personal").alias("_staff")).distinct())
+    return stored_lookup(staff.select(F.col("id_personal").alias("_staff")).distinct())
 
 
 def staff_or_placeholder(staff: DataFrame, placeholder_id: int = 1):
@@ -357,9 +357,10 @@ class Warehouse:
 
     @cached_property
     def dim_date(self) -> DataFrame:
+        # Small and used by most facts and reports: the sources are scanned once.
         t = self.t
-        return dim_date(t["compra"], t["bancarizacion_detalle"], t["ventaestandar"],
-                        t["seguimiento"])
+        return stored_lookup(dim_date(t["compra"], t["bancarizacion_detalle"],
+                                      t["ventaestandar"], t["seguimiento"]), "calendar")
 
     @cached_property
     def dim_company(self) -> DataFrame:
@@ -383,6 +384,10 @@ class Warehouse:
     def dim_bank(self) -> DataFrame:
         return dim_bank(self.t["bancarizacion_entidades_financieras"])
 
+    @cached_property
+    def dim_account(self) -> DataFrame:
+        return dim_account(self.t["cuenta"], self.t["af_cuentas"])
+
     @cached_property
     def dim_staff(self) -> DataFrame:
         return dim_staff(self.t["persona"])

@@ -22,7 +22,7 @@ def calendar_month_sql(x: str) -> str:
 def fact_month_sql(x: str) -> str:
     """Fact rule: month name, else the integer of an all-digit text, else 1."""
     return (f"CAST(coalesce({_SPANISH_MONTH.format(x=x)}, "
-            f"CASE WHEN regexp_full_match({x}, '[0-9]+') THEN TRY_CAST({x} AS INTEGER) END, 1)"
+            f"CASE WHEN regexp_full_match({x}, '[0-9]+') THEN coalesce(TRY_CAST({x} AS INTEGER), 2147483647) END, 1)"
             " AS INTEGER)")
 
 
@@ -206,6 +206,10 @@ def with_warehouse(select: str) -> str:
 DIM_DATE_SQL = with_warehouse("SELECT * FROM dim_date")
 DIM_COMPANY_SQL = with_warehouse("SELECT * FROM dim_company")
 DIM_SUPPLIER_SQL = with_warehouse("SELECT * FROM dim_supplier")
+DIM_ACCOUNT_SQL = """SELECT c.idcuenta AS id_cuenta, c.cod AS codigo_cuenta, c.nombre AS descripcion,
+  CAST(coalesce(a.vidautil, 0) AS FLOAT) AS vida_util,
+  CAST(coalesce(a.pdep, 0) AS FLOAT) AS porcentaje_depreciacion
+FROM cuenta c LEFT JOIN af_cuentas a ON c.cod = a.codigo"""
 DIM_BANK_SQL = with_warehouse("SELECT * FROM dim_bank")
 DIM_STAFF_SQL = with_warehouse("SELECT * FROM dim_staff")
 BANK_TAX_ID_MATCH_SQL = with_warehouse(

@@ -6,10 +6,11 @@ wrong JSON type yields null for that field only; a null value or a text that is
 not one complete JSON object yields nine nulls. The same rules decide which
 messages are set aside in quarantine.
 
-One ``from_json`` pass parses each message. The two text fields are parsed as
-VARIANT so that their JSON type can be checked (Spark would otherwise turn a
-number into text); the corrupt-record column flags malformed text and numeric
-fields of the wrong type.
+Each message is parsed once. Its text is set into a larger object, before a
+closing field: trailing text, a second object or an early closing brace leave
+that field unread. The two text fields are parsed as VARIANT so that their JSON
+type can be checked (Spark would otherwise turn a number into text); the
+corrupt-record column flags malformed text and numeric fields of the wrong type.
 """
 
 from __future__ import annotations
@@ -24,9 +25,15 @@ TEXT_FIELDS = [f.name for f in PURCHASE_EVENT.fields if isinstance(f.dataType, T
 EVENT_FIELDS = [f.name for f in PURCHASE_EVENT.fields]
 _CORRUPT = "_corrupt_record"
 
-_PARSE_SCHEMA = T.StructType(
-    [T.StructField(f.name, T.VariantType() if f.name in TEXT_FIELDS else f.dataType)
-     for f in PURCHASE_EVENT.fields] + [T.StructField(_CORRUPT, T.StringType())])
+_MESSAGE, _CLOSED = "_message", "_closed_after_message"
+
+_PARSE_SCHEMA = T.StructType([
+    T.StructField(_MESSAGE, T.StructType(
+        [T.StructField(f.name, T.VariantType() if f.name in TEXT_FIELDS else f.dataType)
+         for f in PURCHASE_EVENT.fields])),
+    T.StructField(_CLOSED, T.BooleanType()), T.StructField(_CORRUPT, T.StringType())])
+_STRICT = {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE",
+           "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def message_text(value: Column) -> Column:
@@ -34,14 +41,15 @@ def message_text(value: Column) -> Column:
     return value.cast("string")
 
 
-def _parsed(text: Column) -> Column:
-    return F.from_json(text, _PARSE_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT,
-                                             "mode": "PERMISSIVE"})
+def with_parsed(messages: DataFrame, value: str = "value") -> DataFrame:
+    """Add ``_json``, the message parsed once, for the functions below."""
+    framed = F.concat(F.lit(f'{{"{_MESSAGE}":'), message_text(F.col(value)), F.lit(f',"{_CLOSED}":true}}'))
+    return messages.withColumn("_json", F.from_json(framed, _PARSE_SCHEMA, _STRICT))
 
 
-def _complete_object(text: Column) -> Column:
-    """The text is one JSON object with nothing after its closing brace."""
-    return F.coalesce(text.rlike(r"^\s*\{[\s\S]*\}\s*$"), F.lit(False))
+def _is_object() -> Column:
+    """The message is one complete JSON object with nothing around it."""
+    return F.coalesce(F.col("_json")[_CLOSED] & F.col("_json")[_MESSAGE].isNotNull(), F.lit(False))
 
 
 def _json_type(v: Column) -> Column:
@@ -49,38 +57,35 @@ def _json_type(v: Column) -> Column:
     return F.call_function("schema_of_variant", v)
 
 
-def decoded_fields(text: Column) -> list[Column]:
-    """The nine typed invoice fields decoded from message text."""
-    j = _parsed(text)
-    whole = _complete_object(text)
+def decoded_fields() -> list[Column]:
+    """The nine typed invoice fields of a table with parsed messages."""
     out = []
     for f in PURCHASE_EVENT.fields:
+        value = F.col("_json")[_MESSAGE][f.name]
         if f.name in TEXT_FIELDS:
-            v = j[f.name]
-            value = F.when(_json_type(v) == "STRING",
-                           F.call_function("variant_get", v, F.lit("$"), F.lit("string")))
-        else:
-            value = j[f.name]
-        out.append(F.when(whole, value).cast(f.dataType).alias(f.name))
+            value = F.when(_json_type(value) == "STRING",
+                           F.call_function("variant_get", value, F.lit("$"), F.lit("string")))
+        out.append(F.when(_is_object(), value).cast(f.dataType).alias(f.name))
     return out
 
 
 def decode_purchase_events(messages: DataFrame, value: str = "value") -> DataFrame:
     """Nine typed invoice fields per message; message metadata is dropped."""
-    return messages.select(*decoded_fields(message_text(F.col(value))))
+    return with_parsed(messages, value).select(*decoded_fields())
+
+
+def is_bad_message() -> Column:
+    """Whether a parsed message is null, not one complete JSON object, or has a
+    field of the wrong JSON type (wrongly cased, missing and extra fields are fine)."""
+    bad = ~_is_object() | F.col("_json")[_CORRUPT].isNotNull()
+    for f in TEXT_FIELDS:
+        bad = bad | F.coalesce(~_json_type(F.col("_json")[_MESSAGE][f]).isin("STRING", "VOID"), F.lit(False))
+    return bad
 
 
 def mark_bad_messages(messages: DataFrame, value: str = "value") -> DataFrame:
-    """Add ``_bad``: null value, not one complete JSON object, or a field of the
-    wrong JSON type (wrongly cased, missing and extra fields are fine)."""
-    text = message_text(F.col(value))
-    j = _parsed(text)
-    wrong_text = [~_json_type(j[f]).isin("STRING", "VOID")
-                  for f in TEXT_FIELDS]
-    bad = text.isNull() | ~_complete_object(text) | j[_CORRUPT].isNotNull()
-    for w in wrong_text:
-        bad = bad | F.coalesce(w, F.lit(False))
-    return messages.withColumn("_bad", bad)
+    """Add ``_bad``, see :func:`is_bad_message`."""
+    return with_parsed(messages, value).withColumn("_bad", is_bad_message()).drop("_json")
 
 
 def purchase_events_quarantine(messages: DataFrame) -> DataFrame:
@@ -92,8 +97,8 @@ def purchase_events_quarantine(messages: DataFrame) -> DataFrame:
 
 def late_purchase_events(messages: DataFrame, max_lag_days: int = 30) -> DataFrame:
     """Messages that arrived more than ``max_lag_days`` after their invoice date."""
-    decoded = messages.select("topic", "partition", "offset", "timestamp",
-                              *decoded_fields(message_text(F.col("value"))))
+    decoded = with_parsed(messages).select("topic", "partition", "offset", "timestamp",
+                                           *decoded_fields())
     invoice_day = F.try_to_date(F.col("fechaProv"), "yyyy-MM-dd")
     return (decoded.select("topic", "partition", "offset", "idcompra",
                            invoice_day.alias("fecha_factura"), F.col("timestamp").alias("arrival"))

@@ -13,10 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import broadcast_if_small
+from ..operators import stored_lookup
 from ..sources import overwrite_table, read_table
-from .events import (EVENT_FIELDS, decode_purchase_events, decoded_fields, mark_bad_messages,
-                     message_text)
+from .events import (EVENT_FIELDS, decode_purchase_events, decoded_fields, is_bad_message,
+                     message_text, with_parsed)
 
 
 def kafka_stream(spark: SparkSession, servers: str, topic: str,
@@ -55,8 +55,8 @@ def purchase_stream_with_quarantine(messages: DataFrame, bronze_path: str,
     and a transactional file sink, so each table receives every message of
     its kind exactly once, also across restarts. Returns both queries.
     """
-    marked = mark_bad_messages(messages)
-    good = marked.where(~F.col("_bad")).select(*decoded_fields(message_text(F.col("value"))))
+    marked = with_parsed(messages).withColumn("_bad", is_bad_message())
+    good = marked.where(~F.col("_bad")).select(*decoded_fields())
     bad = marked.where(F.col("_bad")).select("topic", "partition", "offset", "timestamp",
                                              message_text(F.col("value")).alias("raw"))
     queries = []
@@ -75,7 +75,7 @@ def read_streamed_bronze(spark: SparkSession, bronze_path: str, fmt: str = "parq
 
 
 def _hourly_counts(messages: DataFrame) -> DataFrame:
-    decoded = messages.select("timestamp", *decoded_fields(message_text(F.col("value"))))
+    decoded = with_parsed(messages).select("timestamp", *decoded_fields())
     return (decoded.groupBy(F.window("timestamp", "1 hour").alias("w"))
             .agg(F.count(F.lit(1)).alias("messages"), F.count("idcompra").alias("invoices"),
                  F.sum(F.coalesce("totalFact", F.lit(0.0))).alias("total_fact"))
@@ -106,8 +106,7 @@ def latest_purchase_messages(messages: DataFrame) -> DataFrame:
 
     ``max_by`` is a partial aggregate, so repeated ids combine map-side.
     """
-    decoded = messages.select("timestamp", "partition", "offset",
-                              *decoded_fields(message_text(F.col("value"))))
+    decoded = with_parsed(messages).select("timestamp", "partition", "offset", *decoded_fields())
     position = F.struct("timestamp", "partition", "offset")
     rest = [c for c in EVENT_FIELDS if c != "idcompra"]
     latest = (decoded.where(F.col("idcompra").isNotNull()).groupBy("idcompra")
@@ -133,30 +132,6 @@ def streamed_purchases_upsert(silver: DataFrame, messages: DataFrame) -> DataFra
     Applying the same messages again changes nothing.
     """
     base = silver.select(*EVENT_FIELDS)
-    updates = purchase_updates(messages)
-    kept = base.join(broadcast_if_small(updates.select("idcompra")), "idcompra", "left_anti")
+    updates = stored_lookup(purchase_updates(messages), "purchase-updates")
+    kept = base.join(updates.select("idcompra"), "idcompra", "left_anti")
     return kept.unionByName(updates)
-
-
-def upsert_stream_into_silver(messages: DataFrame, silver_table: str, checkpoint: str,
-                              available_now: bool = True):
-    """Streaming merge of purchase messages into a Delta silver table.
-
-    Each micro-batch keeps its latest message per invoice id and is merged with
-    ``MERGE INTO`` (needs the Delta package). A Parquet table has no atomic
-    merge: apply :func:`streamed_purchases_upsert` and write a new table.
-    """
-    spark = messages.sparkSession
-
-    def merge(batch: DataFrame, _batch_id: int) -> None:
-        purchase_updates(batch).createOrReplaceTempView("_purchase_updates")
-        spark.sql(f"""MERGE INTO delta.`{silver_table}` t USING _purchase_updates u
-                      ON t.idcompra = u.idcompra
-                      WHEN MATCHED THEN UPDATE SET *
-                      WHEN NOT MATCHED THEN INSERT *""")
-
-    writer = (messages.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(merge))
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()

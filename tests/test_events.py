@@ -46,6 +46,24 @@ def test_quarantine_sets_aside_bad_messages_only(spark):
     assert bad == [1, 4, 5, 6, 7]
 
 
+def test_only_strict_json_objects_are_decoded(spark):
+    # Made-up messages: two objects, stray text, single quotes, numbers as names,
+    # an array, and text that closes the surrounding object itself.
+    raw = ['{"idcompra":2}{"idcompra":3}', '{"idcompra":4} x }', "{'idcompra': 1}", '{"idcompra":NaN}',
+           '[{"idcompra":5}]', '{"idcompra":6}} {"a":{"idcompra":7}', '5', 'null', '']
+    rows = [{"value": r.encode(), "topic": "t", "partition": 0, "offset": i} for i, r in enumerate(raw)]
+    messages = table(spark, "compra_eventos", rows)
+    assert all(v is None for row in decode_purchase_events(messages).collect() for v in row)
+    assert purchase_events_quarantine(messages).count() == len(raw)
+
+
+def test_amounts_written_as_text_are_not_numbers(spark):
+    rows = [{"value": f'{{"idcompra":1,"totalFact":"{v}"}}'.encode(), "offset": i}
+            for i, v in enumerate(("NaN", "Infinity", "12.5"))]
+    found = decode_purchase_events(table(spark, "compra_eventos", rows)).collect()
+    assert [(r.idcompra, r.totalFact) for r in found] == [(1, None)] * 3
+
+
 def test_published_values_decode_back_to_the_invoices(spark):
     compra = table(spark, "compra", [
         {"idcompra": 1, "idPuntoVenta": 2, "nitProv": 3, "razonSocialProv": "ÑANDÚ \"S.A.\"",

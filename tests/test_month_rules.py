@@ -54,3 +54,10 @@ def test_month_rules_match_plain_statement(spark):
         assert row.c == _calendar(row.mes), row
         assert row.f == _fact(row.mes), row
         assert row.k == (row.mes in SPANISH_MONTHS), row
+
+
+def test_digit_months_are_read_whole(spark):
+    rows = [("3\n",), ("99999999999",), ("2147483648",), ("07",)]
+    got = [r.m for r in spark.createDataFrame(rows, "t string").select(fact_month("t").alias("m")).collect()]
+    # A line break is not a digit; a number too large for any month misses every calendar.
+    assert got == [1, 2**31 - 1, 2**31 - 1, 7]

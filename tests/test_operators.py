@@ -20,10 +20,10 @@ def _sort_key(value):
 
 
 def test_keep_first_by_key_matches_brute_force(spark):
-    for seed, bound in ((1, 2_000_000), (2, 1)):
+    for seed in (1, 2):
         rows = _rows(seed)
         df = spark.createDataFrame(rows, "k int, s string, v int").repartition(5)
-        got = sorted(map(tuple, keep_first_by_key(df, "k", max_repeated_keys=bound).collect()),
+        got = sorted(map(tuple, keep_first_by_key(df, "k").collect()),
                      key=repr)
         groups = defaultdict(list)
         for r in rows:
@@ -67,13 +67,3 @@ def test_orphan_keys_of_several_columns_in_one_scan(spark):
     got = {(r.key_column, r.key_value, r.rows)
            for r in orphan_keys_of(fact, "f", [("a", dim_a, "a"), ("b", dim_b, "id")]).collect()}
     assert got == {("a", 2, 2), ("b", 99, 1)}
-
-
-def test_distinct_rows_matches_distinct(spark):
-    from ledgerlake.operators import distinct_rows
-    rows = _rows(4)
-    df = spark.createDataFrame(rows, "k int, s string, v int")
-    for bound in (2_000_000, 1):
-        got = sorted(map(tuple, distinct_rows(df, "k", max_repeated_keys=bound).collect()),
-                     key=repr)
-        assert got == sorted(set(rows), key=repr)
