@@ -44,7 +44,8 @@ SOURCE_COLUMNS: dict[str, dict[str, T.DataType]] = {
     # Optional catalogues used by the account and staff dimensions when present.
     "cuenta": {"idcuenta": L, "cod": S, "nombre": S},
     "af_cuentas": {"codigo": S, "vidautil": T.FloatType(), "pdep": T.FloatType()},
-    "af_personal": {"idpersonal": L, "cargo": L, "area": L, "relacionlab": L, "nacionalidad": L},
+    # Posts name their role, area and contract, or hold the id of a catalogue entry.
+    "af_personal": {"idpersonal": L, "cargo": S, "area": S, "relacionlab": S, "nacionalidad": S},
     "af_cargo": {"idcargo": L, "descripcion": S},
     "af_area": {"idarea": L, "descripcion": S},
     "af_laboral": {"idlaboral": L, "laboral": S},
