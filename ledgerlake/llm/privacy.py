@@ -3,10 +3,11 @@
 E-mail and IP addresses, payment cards and phone numbers are found by pattern
 and checked (number ranges, digit counts, check digit). Then the corpus itself
 tells which other words disclose them: for each word that stands near such a
-value, the share of the documents holding the word in which it stands near that
-very value. A word near one value in most of its documents, in several
-different contexts, identifies its owner; such words are protected wherever
-they occur. Everything is computed with built-in functions.
+value, the share of the texts holding the word in which it stands near that very
+value. A word near one value in most of its texts, in several contexts that have
+little in common, identifies its owner; such words are protected wherever they
+occur. Equal texts count once, so copies neither add evidence nor take any away.
+Everything is computed with built-in functions.
 """
 
 from __future__ import annotations
@@ -34,9 +35,11 @@ BYTE = "0*(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 STRIDE = 256
 # Words looked at on either side of a value, found within so many characters.
 NEAR_WORDS, NEAR_CHARS = 5, 80
-# A word discloses a value if this share of its documents hold it near that
-# value, in at least so many different contexts, and in a different one in most.
-CERTAINTY, CONTEXTS, VARIETY = 0.8, 3, 0.75
+# A word discloses a value if this share of its texts hold it near that value, in
+# at least so many contexts of which no two share half of their words.
+CERTAINTY, CONTEXTS = 0.8, 3
+# Part of the certainty asked for where texts are counted by sketches.
+SKETCHED = 0.75
 MARKS = r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$"
 
 
@@ -111,26 +114,48 @@ def _plain_words(text: Column) -> Column:
     return F.array_remove(bare, "")
 
 
-def terms_near_values(found: DataFrame) -> DataFrame:
-    """``(term, docs)``: words near a value of ``found(row, text, spans)`` in
-    several different contexts, with the number of documents that hold them
-    near the value they are most often seen with."""
-    near = (found.select("row", "text", F.explode("spans").alias("s")).select(
-        "row", F.xxhash64("s.kind", F.lower("s.hit")).alias("value"),
-        F.slice(F.reverse(_plain_words(F.substring(
+def surroundings(docs: DataFrame) -> DataFrame:
+    """``(copy, value, before, after)`` for each value of ``docs(text, spans)``:
+    the words on either side, the nearest first. Equal texts have equal ``copy``."""
+    return docs.select("text", F.explode("spans").alias("s")).select(
+        F.xxhash64("text").alias("copy"), F.xxhash64("s.kind", F.lower("s.hit")).alias("value"),
+        F.reverse(_plain_words(F.substring(
             F.col("text"), F.greatest(F.col("s.start") - NEAR_CHARS, F.lit(0)) + 1,
-            F.least(F.col("s.start"), F.lit(NEAR_CHARS))))), 1, NEAR_WORDS).alias("before"),
-        F.slice(_plain_words(F.substring(F.col("text"), F.col("s.end") + 1, F.lit(NEAR_CHARS))), 1,
-                NEAR_WORDS).alias("after")))
-    # Copies of a text, edited ones too, mostly repeat the words around a value;
-    # only terms whose surroundings differ on both sides count as seen anew.
-    seen = F.least(F.approx_count_distinct("before"), F.approx_count_distinct("after"))
-    pairs = (near.select("row", "value", F.xxhash64("before").alias("before"), F.xxhash64("after").alias("after"),
-                         F.explode(F.array_distinct(F.concat("before", "after"))).alias("term"))
-             .groupBy("row", "value", "term").agg(F.min("before").alias("before"), F.min("after").alias("after"))
-             .groupBy("value", "term").agg(F.count(F.lit(1)).alias("docs"), seen.alias("contexts"))
-             .where((F.col("contexts") >= CONTEXTS) & (F.col("contexts") >= VARIETY * F.col("docs"))))
-    return pairs.groupBy("term").agg(F.max("docs").alias("docs"))
+            F.least(F.col("s.start"), F.lit(NEAR_CHARS))))).alias("before"),
+        _plain_words(F.substring(F.col("text"), F.col("s.end") + 1, F.lit(NEAR_CHARS))).alias("after"))
+
+
+def terms_near_values(near: DataFrame) -> DataFrame:
+    """``(value, term, texts)``: the words near each value of ``surroundings``
+    that at least ``CONTEXTS`` different texts hold there."""
+    sides = [F.slice(side, 1, NEAR_WORDS) for side in ("before", "after")]
+    return (near.select("copy", "value", F.explode(F.array_distinct(F.concat(*sides))).alias("term")).distinct()
+            .groupBy("value", "term").agg(F.count(F.lit(1)).alias("texts"))
+            .where(F.col("texts") >= CONTEXTS))
+
+
+def in_unlike_contexts(pairs: DataFrame, near: DataFrame) -> DataFrame:
+    """The rows of ``pairs(value, term, ..)`` whose term stands near the value in
+    ``CONTEXTS`` contexts of which no two share half of their words.
+
+    Edited copies of a text keep most words around a value, so however many
+    there are, they are one context. Contexts are chosen one after the other,
+    each unlike those before it.
+    """
+    words = F.array_distinct(F.concat("before", "after"))
+    sides = F.concat(*[F.slice(side, 1, NEAR_WORDS) for side in ("before", "after")])
+    around = (near.select("value", words.alias("words"), F.explode(F.array_distinct(sides)).alias("term"))
+              .join(pairs.select("value", "term"), ["value", "term"])
+              .select("value", "term", F.array_remove("words", F.col("term")).alias("around")).distinct())
+    around = stored(around, "contexts")
+    alike = lambda a, b: 2 * F.size(F.array_intersect(a, b)) >= F.least(F.size(a), F.size(b))
+    chosen = around.groupBy("value", "term").agg(F.array(F.min("around")).alias("chosen"))
+    for _ in range(CONTEXTS - 1):
+        unlike = around.join(chosen, ["value", "term"]).where(
+            ~F.exists("chosen", lambda c: alike(c, F.col("around"))))
+        chosen = unlike.groupBy("value", "term").agg(
+            F.concat(F.first("chosen"), F.array(F.min("around"))).alias("chosen"))
+    return pairs.join(chosen.select("value", "term"), ["value", "term"])
 
 
 def protected_spans(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -144,21 +169,27 @@ def protected_spans(docs: DataFrame, text: str = "text") -> DataFrame:
     """
     value = F.coalesce(F.col(text), F.lit(""))
     based = docs.withColumn("spans", F.array_sort(F.concat(*[_spans(value, kind) for kind in PATTERNS])))
-    found = based.where(F.size("spans") > 0).select(
-        F.monotonically_increasing_id().alias("row"), value.alias("text"), "spans")
-    near = stored(terms_near_values(found), "near-terms")
-    if near.isEmpty():
-        return based
-    held = docs.select(value.alias("text"), F.explode(F.array_distinct(_plain_words(value))).alias("term"))
-    spread = held.join(near, "term").groupBy("term").agg(F.count(F.lit(1)).alias("all"),
-                                                         F.first("docs").alias("docs"))
-    terms = stored(spread.where(F.col("docs") >= CERTAINTY * F.col("all")).select("term"), "terms")
-    if terms.isEmpty():
+    near = stored(surroundings(based.where(F.size("spans") > 0).select(value.alias("text"), "spans")),
+                  "surroundings")
+    pairs = stored(in_unlike_contexts(stored(terms_near_values(near), "near-terms"), near), "unlike-terms")
+    if pairs.isEmpty():
         return based
     # Texts are known by their hash; equal texts hold the same terms.
     digest = F.sha2(value, 256)
-    listed = stored(held.join(terms, "term").groupBy(F.sha2("text", 256).alias("_text"))
-                    .agg(F.collect_set("term").alias("_terms")), "texts-with-terms")
+    held = docs.select(digest.alias("_text"), F.explode(F.array_distinct(_plain_words(value))).alias("term"))
+    # A sketch per term rules out the common words, which most texts hold.
+    spread = (held.join(pairs.groupBy("term").agg(F.max("texts").alias("texts")), "term").groupBy("term")
+              .agg(F.approx_count_distinct("_text").alias("all"), F.first("texts").alias("texts"))
+              .where(F.col("texts") >= SKETCHED * CERTAINTY * F.col("all")))
+    likely = stored(pairs.join(spread.select("term"), "term"), "likely-terms")
+    if likely.isEmpty():
+        return based
+    # The texts with likely terms are few enough to be counted one by one.
+    holding = stored(held.join(likely.select("term").distinct(), "term").distinct(), "texts-with-likely-terms")
+    terms = (holding.groupBy("term").agg(F.count(F.lit(1)).alias("exact")).join(likely, "term")
+             .where(F.col("texts") >= CERTAINTY * F.col("exact")).select("term").distinct())
+    listed = stored(holding.join(terms, "term").groupBy("_text").agg(F.collect_set("term").alias("_terms")),
+                    "texts-with-terms")
     words = F.transform(F.filter(matches(value, r"[\p{L}\p{N}](?:[^\x20\x09-\x0D]*[\p{L}\p{N}])?"),
                                  lambda m: F.array_contains("_terms", ascii_lower(m["hit"]))),
                         lambda m: F.struct(m["start"].alias("start"), F.lit(len(KINDS) - 1).alias("kind"),
