@@ -3,19 +3,23 @@
 Texts are reduced to templates: numbers, names and units become typed
 placeholders, all other words are lower-cased and stripped of punctuation.
 Windows of five template words are hashed, and windows of documents meet those
-of the questions in a hash join. A document holds a question if at least four
-fifths of the question's windows occur in it, and the values behind the
-placeholders were replaced consistently: where a question repeats a name or
-number, the document repeats its substitute.
+of the questions in a hash join. Matches that lie about as far apart in the
+document as in the question form one occurrence. A document holds a question if
+an occurrence has at least four fifths of the question's windows, and the values
+behind the placeholders were replaced consistently there: where the question
+repeats a name or number, the occurrence repeats its substitute. A document may
+hold a question several times, each time with other values.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -90,12 +94,15 @@ def template_windows(text: str, reading: Reading) -> tuple[np.ndarray, np.ndarra
 
 
 def _windows(rows: DataFrame, only: np.ndarray | None = None) -> DataFrame:
-    """``(key, place, window, slots)`` for the template windows of ``rows(key,
-    text)``; with a filter, only those that may occur in a question."""
+    """``(key, row, place, window, slots)`` for the template windows of ``rows(key,
+    text)``; with a filter, only those that may occur in a question. ``row`` tells
+    texts with equal keys apart."""
     def run(batches):
         reading = Reading()
+        row = TaskContext.get().partitionId() << 33
         for batch in batches:
             for key, text in zip(batch.column(0), batch.column(1).to_pylist()):
+                row += 1
                 window, slots = template_windows(text or "", reading)
                 keep = window != 0
                 if only is not None:
@@ -106,12 +113,12 @@ def _windows(rows: DataFrame, only: np.ndarray | None = None) -> DataFrame:
                 if len(place):
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([key.as_py()] * len(place), batch.schema.field(0).type),
-                         pa.array(place, pa.int64()), pa.array(window[place].view(np.int64)),
+                         pa.array(np.full(len(place), row)), pa.array(place, pa.int64()), pa.array(window[place].view(np.int64)),
                          pa.array(list(slots[place].view(np.int64)), pa.list_(pa.int64()))],
-                        names=["key", "place", "window", "slots"])
+                        names=["key", "row", "place", "window", "slots"])
 
     return rows.mapInArrow(
-        run, f"key {rows.dtypes[0][1]}, place long, window long, slots array<long>")
+        run, f"key {rows.dtypes[0][1]}, row long, place long, window long, slots array<long>")
 
 
 def _filter(windows: DataFrame) -> np.ndarray:
@@ -124,33 +131,62 @@ def _filter(windows: DataFrame) -> np.ndarray:
     return bitmap
 
 
+def consistent(matches: list[dict], share: float) -> bool:
+    """Whether an occurrence replaces the question's values consistently.
+
+    A match has the window's place ``at`` in the question, its ``shift`` in the
+    document and the ``pairs`` of values asked and found. A template that the
+    question repeats matches at several shifts; the one most windows have is right.
+    """
+    shifts = Counter(m["shift"] for m in matches)
+    best: dict[int, dict] = {}
+    for m in sorted(matches, key=lambda m: (-shifts[m["shift"]], m["shift"])):
+        best.setdefault(m["at"], m)
+    pairs = {(p["asked"], p["slots"]) for m in best.values() for p in m["pairs"]}
+    # A value that stands at several places may meet chance matches of single windows.
+    return len(pairs) - len({asked for asked, _ in pairs}) <= (1 - share) * len(pairs)
+
+
 def leaked_questions(docs: DataFrame, questions: DataFrame, key: str = "doc_id",
                      text: str = "text", item: str = "item_id", question: str = "text",
                      share: float = SHARE) -> DataFrame:
     """``(key, item, share)`` for each question that a document of ``docs`` holds.
 
-    ``share`` is the part of the question's distinct windows found there. Null,
-    empty and very short texts and questions have no window and never match.
-    Rows that share a key are judged as one document, and so are questions that
-    share an item. Without matches, or with an empty table, the result is empty.
+    ``share`` is the part of the question's windows found in the occurrence that
+    has most of them. Null, empty and very short texts and questions have no
+    window and never match. Rows that share a key, and questions that share an
+    item, are judged one by one and reported once. Without matches, or with an
+    empty table, the result is empty.
     """
-    asked = computed(_windows(questions.select(F.col(item).alias("key"),
-                                               F.col(question).alias("text")))
-                     .select(F.col("key").alias("item"), "window", F.col("slots").alias("asked"))
-                     .dropDuplicates(["item", "window"]))
-    sizes = asked.groupBy("item").agg(F.count(F.lit(1)).alias("size"))
+    read = computed(_windows(questions.select(F.col(item).alias("key"), F.col(question).alias("text")))
+                    .select(F.col("key").alias("item"), F.col("row").alias("question"),
+                            F.col("place").alias("at"), "window", F.col("slots").alias("asked")))
+    sizes = read.groupBy("question").agg(F.count(F.lit(1)).alias("size"), (F.max("at") + 1).alias("span"))
+    asked = computed(read.join(sizes, "question"))
     found = _windows(docs.select(F.col(key).alias("key"), F.col(text).alias("text")), _filter(asked))
     pairs = F.filter(F.arrays_zip("asked", "slots"), lambda s: s["asked"] != 0)
-    matches = (found.join(asked, "window").groupBy("key", "item")
-               .agg(F.count_distinct("window").alias("n"),
-                    F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs")))
-    values = F.size(F.array_distinct(F.transform("pairs", lambda p: p["asked"])))
-    # A value that stands at several places may meet chance matches of single windows.
-    consistent = F.size("pairs") - values <= (1 - share) * F.size("pairs")
-    return (matches.join(sizes, matches["item"].eqNullSafe(sizes["item"]))
-            .where((F.col("n") >= share * F.col("size")) & consistent)
-            .select(F.col("key").alias(key), matches["item"].alias(item),
-                    (F.col("n") / F.col("size")).alias("share")))
+    shift = F.col("place") - F.col("at")
+    # Shifts are grouped in steps of half a question, so no two occurrences fall
+    # together, and again half a step further, so that none is cut in both.
+    step = F.greatest(F.col("span") / 2, F.lit(1))
+    parts = F.array(*[F.struct(F.lit(k).alias("grid"), F.floor(shift / step + k / 2).alias("step"))
+                      for k in range(2)])
+    together = (found.join(asked, "window")
+                .select("key", "row", "item", "question", "size", F.explode(parts).alias("part"),
+                        F.struct("at", shift.alias("shift"), pairs.alias("pairs")).alias("match"))
+                .groupBy("key", "row", "item", "question", "size", "part")
+                .agg(F.collect_list("match").alias("matches"))
+                .withColumn("share", F.size(F.array_distinct("matches.at")) / F.col("size"))
+                .where(F.col("share") >= share).select("key", "item", "share", "matches"))
+
+    def judge(batches):
+        for batch in batches:
+            keep = [consistent(m, share) for m in batch.column("matches").to_pylist()]
+            yield batch.filter(pa.array(keep, pa.bool_())).select(["key", "item", "share"])
+
+    kinds = dict(together.dtypes)
+    return (together.mapInArrow(judge, f"key {kinds['key']}, item {kinds['item']}, share double")
+            .groupBy(F.col("key").alias(key), F.col("item").alias(item)).agg(F.max("share").alias("share")))
 
 
 def without_leaks(docs: DataFrame, questions: DataFrame, key: str = "doc_id", **columns) -> DataFrame:
