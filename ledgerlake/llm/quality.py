@@ -6,7 +6,8 @@ repeats the one before. Terms are hashed to a fixed number, damped and weighted
 by rarity. The leading singular directions of a labelled sample turn the bag
 into a short latent-semantic vector. The labelled vectors, a bounded sample,
 are sent to every task, which computes the exact cosines of its documents with
-all of them in blocks; the nearest ones vote, weighted by similarity.
+all of them in blocks; the nearest ones vote, weighted by similarity and by how
+many labelled documents of their class each stands for.
 """
 
 from __future__ import annotations
@@ -51,38 +52,44 @@ def terms(text: bytes) -> np.ndarray:
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, training: Column, key: str, text: str,
                     label: str, per_class: int) -> DataFrame:
-    """``(key, text, label)`` of at most ``per_class`` training documents of each
-    class, drawn by the hash of their key."""
+    """``(key, text, label, weight)`` of at most ``per_class`` training documents of
+    each class, drawn by the hash of their key. ``weight`` is the number of
+    documents of the class that each drawn one stands for."""
     known = labels.where(training & F.col(key).isNotNull()).select(key, F.col(label).alias("_label"))
+    sizes = {row["_label"]: row["count"] for row in known.groupBy("_label").count().collect()}
     drawn = None
     for value in (0, 1):
         part = known.where(F.col("_label") == value).orderBy(F.xxhash64(key), key).limit(per_class)
+        part = part.withColumn("_weight", F.lit(max(1.0, sizes.get(value, 0) / per_class)))
         drawn = part if drawn is None else drawn.union(part)
     # At most two samples of keys: small enough for every task.
     return docs.select(key, F.col(text).alias("_text")).join(F.broadcast(drawn), key).select(
-        F.col(key).alias("key"), F.col("_text").alias("text"), F.col("_label").alias("label"))
+        F.col(key).alias("key"), F.col("_text").alias("text"), F.col("_label").alias("label"),
+        F.col("_weight").alias("weight"))
 
 
-def _bags(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Term counts and labels of the sample."""
+def _bags(rows: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Term counts, labels and weights of the sample."""
     def run(batches):
         for batch in batches:
             bags = [terms((t or "").encode()).astype(np.float32).tobytes()
                     for t in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([pa.array(bags, pa.binary()), batch.column("label")],
-                                             names=["bag", "label"])
+            yield pa.RecordBatch.from_arrays([pa.array(bags, pa.binary()), batch.column("label"),
+                                              batch.column("weight")], names=["bag", "label", "weight"])
 
-    found = rows.select("text", F.col("label").cast("int").alias("label")).mapInArrow(
-        run, "bag binary, label int").toArrow()
+    found = rows.select("text", F.col("label").cast("int").alias("label"), "weight").mapInArrow(
+        run, "bag binary, label int, weight double").toArrow()
     bags = np.frombuffer(b"".join(found["bag"].to_pylist()), np.float32).reshape(-1, TERMS)
-    return bags, found["label"].to_numpy().astype(np.float32)
+    return bags, *[found[c].to_numpy().astype(np.float32) for c in ("label", "weight")]
 
 
 class Neighbours:
     """Labelled latent-semantic vectors and the projection that gives them."""
 
-    def __init__(self, rarity: np.ndarray, axes: np.ndarray, vectors: np.ndarray, labels: np.ndarray):
-        self.rarity, self.axes, self.vectors, self.labels = rarity, axes, vectors, labels
+    def __init__(self, rarity: np.ndarray, axes: np.ndarray, vectors: np.ndarray, labels: np.ndarray,
+                 weights: np.ndarray):
+        self.rarity, self.axes, self.vectors = rarity, axes, vectors
+        self.labels, self.weights = labels, weights
 
     def latent(self, bags: np.ndarray) -> np.ndarray:
         return _unit(_weighted(bags, self.rarity) @ self.axes)
@@ -94,7 +101,7 @@ class Neighbours:
         cosine = self.latent(bags) @ self.vectors.T
         k = min(NEIGHBOURS, len(self.labels))
         near = np.argpartition(cosine, -k, axis=1)[:, -k:]
-        votes = np.clip(np.take_along_axis(cosine, near, axis=1), 1e-3, 1) ** SHARPNESS
+        votes = np.clip(np.take_along_axis(cosine, near, axis=1), 1e-3, 1) ** SHARPNESS * self.weights[near]
         return (votes * self.labels[near]).sum(axis=1) / votes.sum(axis=1)
 
 
@@ -106,12 +113,12 @@ def _weighted(bags: np.ndarray, rarity: np.ndarray) -> np.ndarray:
     return _unit(np.log1p(bags).astype(np.float32) * rarity)
 
 
-def latent_space(bags: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, ...]:
-    """What ``Neighbours`` needs: rarity of terms, axes, vectors and labels."""
+def latent_space(bags: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, ...]:
+    """What ``Neighbours`` needs: rarity of terms, axes, vectors, labels and weights."""
     rarity = np.log((1 + len(bags)) / (1 + (bags > 0).sum(axis=0))).astype(np.float32) + 1
     x = _weighted(bags, rarity)
     axes = np.linalg.eigh(x.T @ x)[1][:, :-DIMENSIONS - 1:-1].astype(np.float32)
-    return rarity, axes, _unit(x @ axes), labels
+    return rarity, axes, _unit(x @ axes), labels, weights
 
 
 def quality_scores(docs: DataFrame, labels: DataFrame, training: Column, key: str = "doc_id",

@@ -7,7 +7,8 @@ phrase, which lets even short windows gain from a match. A window that takes
 fewer bytes with the toxic dictionary speaks for toxicity, the more so if that
 dictionary leaves little of it unexplained. How many windows of a document
 reach each saving, against its length, gives the score through thresholds
-calibrated on labelled texts the dictionaries were not trained on.
+calibrated on labelled texts the dictionaries were not trained on, each weighted
+by how many labelled texts of its class it stands for.
 """
 
 from __future__ import annotations
@@ -152,14 +153,15 @@ def _feature_rows(rows: DataFrame, dictionaries: tuple[bytes, bytes]) -> DataFra
     return rows.mapInArrow(run, f"{rows.dtypes[0][0]} {rows.dtypes[0][1]}, features array<double>")
 
 
-def _calibrated(x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """Logistic regression with a small ridge, by Newton's method."""
+def _calibrated(x: np.ndarray, y: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Logistic regression with a small ridge, by Newton's method. Row k counts
+    ``counts[k]`` times."""
     x = np.column_stack([x, np.ones(len(x))])
     weights, ridge = np.zeros(x.shape[1]), np.diag([*[0.1] * (x.shape[1] - 1), 1e-3])
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        step = np.linalg.solve(x.T @ (x * (p * (1 - p))[:, None]) + ridge,
-                               x.T @ (y - p) - ridge @ weights)
+        step = np.linalg.solve(x.T @ (x * (counts * p * (1 - p))[:, None]) + ridge,
+                               x.T @ (counts * (y - p)) - ridge @ weights)
         weights += step
         if np.abs(step).max() < 1e-6:
             break
@@ -178,13 +180,16 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, training: Column, key: s
     gives an empty result.
     """
     sample = computed(labelled_sample(docs, labels, training, key, text, label, per_class)
-                      .select(F.col("label").cast("int").alias("label"), ascii_lower(F.col("text")).alias("text"),
+                      .select(F.col("label").cast("int").alias("label"), "weight",
+                              ascii_lower(F.col("text")).alias("text"),
                               (F.pmod(F.xxhash64("key"), F.lit(CALIBRATION)) == 0).alias("calibrate")))
     dictionaries = train_dictionaries(computed(word_contexts(sample.where("NOT calibrate"))))
-    seen = _feature_rows(sample.where("calibrate").select("label", "text"), dictionaries).toPandas()
+    seen = _feature_rows(sample.where("calibrate").select(F.struct("label", "weight").alias("known"), "text"),
+                         dictionaries).select("known.*", "features").toPandas()
     weights = None
     if seen["label"].nunique() == 2:
-        weights = _calibrated(np.stack(seen["features"].tolist()), seen["label"].to_numpy(float))
+        weights = _calibrated(np.stack(seen["features"].tolist()), seen["label"].to_numpy(float),
+                              seen["weight"].to_numpy(float))
     scored = _feature_rows(docs.select(F.col(key).alias("key"), ascii_lower(F.col(text)).alias("text")),
                            dictionaries)
     if weights is None:

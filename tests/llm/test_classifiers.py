@@ -1,8 +1,11 @@
 """Quality and toxicity classifiers on held-out documents of the small tables."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlake.llm import jobs
+from ledgerlake.llm.quality import quality_scores
+from ledgerlake.llm.toxicity import toxicity_scores
 
 
 @pytest.mark.parametrize("job, label, least", [(jobs.quality_classifier, "quality", 0.95),
@@ -20,3 +23,12 @@ def test_odd_tables(spark, tmp_path, job):
                           ).write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     assert job(spark, str(tmp_path)).count() == 4
+
+
+@pytest.mark.parametrize("scores", [quality_scores, toxicity_scores])
+def test_a_smaller_sample_keeps_the_share_of_classes(spark, scores):
+    # Equal texts: only the labels' shares, one in ten, can tell.
+    docs = spark.createDataFrame([(k, "the same words") for k in range(600)], "doc_id long, text string")
+    labels = docs.select("doc_id", (F.col("doc_id") % 10 == 0).cast("int").alias("label"))
+    found = scores(docs, labels, F.lit(True), label="label", per_class=60).first().score
+    assert 0.03 < found < 0.3
