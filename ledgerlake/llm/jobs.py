@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from ..sources.tables import read_source
 from .benchmarks import leaked_questions
 from .embeddings import embedding_groups
+from .licenses import license_summary
 from .packing import pack_documents
 from .pages import extract_main_text
+from .periods import run_digests
 from .privacy import KINDS, PATTERNS, protected_spans
 from .quality import quality_scores
 from .repeats import without_repeats
@@ -21,6 +23,7 @@ from .scoring import score_documents
 from .simhash import simhash_groups
 from .text import fold
 from .toxicity import toxicity_scores
+from .variants import spelling_variants
 
 
 def simhash_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,3 +101,18 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     kept = without_repeats(read_source(spark, folder, "documents"), length=100)
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans",
                        F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """License notices in every document: named phrases, and near misses of more."""
+    return license_summary(read_source(spark, folder, "documents"))
+
+
+def spelling_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of the documents with the more frequent word each is a slip of."""
+    return spelling_variants(read_source(spark, folder, "documents"))
+
+
+def periodic_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Stretches of every document that repeat themselves with a fixed period."""
+    return run_digests(read_source(spark, folder, "documents"))
