@@ -25,7 +25,7 @@ def test_exact_notices_equal_a_word_search():
 
 @pytest.mark.parametrize("text, label, edits", [
     ("Released under the MIT Licence.", "mit", 1), ("the Apache\n  Lcense 2.0", "apache", 1),
-    ("GNU Genral Pubic License", "gpl", 2), ("Redistribution and uses in source or binary forms", "bsd", 3)])
+    ("GNU Genral Pubic License", "gpl", 2), ("Redistributions and use in sources and binary form", "bsd", 3)])
 def test_finds_altered_notices(text, label, edits):
     assert [(x[1], x[4]) for x in notices_in(text.encode(), NOTICES)[1]] == [(label, edits)]
 
