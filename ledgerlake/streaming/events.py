@@ -6,9 +6,11 @@ wrong JSON type yields null for that field only; a null value or a text that is
 not one complete JSON object yields nine nulls. The same rules decide which
 messages are set aside in quarantine.
 
-Each message is parsed once. Its text is set into a larger object, before a
-closing field: trailing text, a second object or an early closing brace leave
-that field unread. The two text fields are parsed as VARIANT so that their JSON
+Spark's JSON functions ignore what follows the first complete value. Each message
+is therefore set into a larger object, before a field named after the message's own
+digest. Exactly these two fields must be found there: text that adds fields,
+closes the object early or goes on after its end can't also name its digest. The
+two text fields are parsed as VARIANT so that their JSON
 type can be checked (Spark would otherwise turn a number into text); the
 corrupt-record column flags malformed text and numeric fields of the wrong type.
 """
@@ -25,13 +27,13 @@ TEXT_FIELDS = [f.name for f in PURCHASE_EVENT.fields if isinstance(f.dataType, T
 EVENT_FIELDS = [f.name for f in PURCHASE_EVENT.fields]
 _CORRUPT = "_corrupt_record"
 
-_MESSAGE, _CLOSED = "_message", "_closed_after_message"
+_MESSAGE = "_message"
 
 _PARSE_SCHEMA = T.StructType([
     T.StructField(_MESSAGE, T.StructType(
         [T.StructField(f.name, T.VariantType() if f.name in TEXT_FIELDS else f.dataType)
          for f in PURCHASE_EVENT.fields])),
-    T.StructField(_CLOSED, T.BooleanType()), T.StructField(_CORRUPT, T.StringType())])
+    T.StructField(_CORRUPT, T.StringType())])
 _STRICT = {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE",
            "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -42,14 +44,18 @@ def message_text(value: Column) -> Column:
 
 
 def with_parsed(messages: DataFrame, value: str = "value") -> DataFrame:
-    """Add ``_json``, the message parsed once, for the functions below."""
-    framed = F.concat(F.lit(f'{{"{_MESSAGE}":'), message_text(F.col(value)), F.lit(f',"{_CLOSED}":true}}'))
-    return messages.withColumn("_json", F.from_json(framed, _PARSE_SCHEMA, _STRICT))
+    """Add ``_json``, the parsed message for the functions below; null for a message
+    with anything before or after one JSON value."""
+    text = message_text(F.col(value))
+    digest = F.sha2(text, 256)
+    framed = F.concat(F.lit(f'{{"{_MESSAGE}":'), text, F.lit(',"'), digest, F.lit('":0}'))
+    alone = F.json_object_keys(framed) == F.array(F.lit(_MESSAGE), digest)
+    return messages.withColumn("_json", F.when(alone, F.from_json(framed, _PARSE_SCHEMA, _STRICT)))
 
 
 def _is_object() -> Column:
     """The message is one complete JSON object with nothing around it."""
-    return F.coalesce(F.col("_json")[_CLOSED] & F.col("_json")[_MESSAGE].isNotNull(), F.lit(False))
+    return F.col("_json")[_MESSAGE].isNotNull()
 
 
 def _json_type(v: Column) -> Column:

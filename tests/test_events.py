@@ -50,6 +50,7 @@ def test_only_strict_json_objects_are_decoded(spark):
     # Made-up messages: two objects, stray text, single quotes, numbers as names,
     # an array, and text that closes the surrounding object itself.
     raw = ['{"idcompra":2}{"idcompra":3}', '{"idcompra":4} x }', "{'idcompra': 1}", '{"idcompra":NaN}',
+           '{"idcompra":1},"x":2', '{"idcompra":9},"_message":{"idcompra":10}', '{"idcompra":1},"x":0} {',
            '[{"idcompra":5}]', '{"idcompra":6}} {"a":{"idcompra":7}', '5', 'null', '']
     rows = [{"value": r.encode(), "topic": "t", "partition": 0, "offset": i} for i, r in enumerate(raw)]
     messages = table(spark, "compra_eventos", rows)
