@@ -16,9 +16,13 @@ def supplier_name_key(name: Column | str) -> Column:
     """Supplier legal name under case- and accent-insensitive comparison.
 
     Two spellings are the same supplier when they differ only in case or
-    accents (so "Ñ" equals "n"); blanks, dots and other characters count.
+    accents (so "Ñ" equals "n"); blanks, dots and other characters count. The
+    collation also takes some of those for each other (typographic and plain
+    apostrophes, a raised 2 and a 2), so the name's characters other than letters
+    are added in hexadecimal digits, which it compares exactly.
     """
-    return F.collate(_col(name), NAME_COLLATION)
+    others = F.regexp_replace(_col(name), r"[\p{Lu}\p{Ll}\p{Lt}]\p{M}*", "a")
+    return F.collate(F.concat(_col(name), F.lit(" "), F.hex(others)), NAME_COLLATION)
 
 
 def bank_tax_id(text: Column | str) -> Column:

@@ -252,3 +252,15 @@ def test_account_dimension_defaults_to_zero(spark):
     got = {r.id_cuenta: (r.vida_util, r.porcentaje_depreciacion)
            for r in W.dim_account(accounts, assets).collect()}
     assert got == {1: (4.0, 25.0), 2: (0.0, 0.0)}
+
+
+def test_suppliers_differ_in_more_than_case_and_accents(spark):
+    same = ["Ñandú S.A.", "ÑANDU S.A.", "nandu s.a.", "ñandu S.A."]
+    apart = ["nandu SA", "nandu s.a. ", "A'B", "A’B", "x2", "x²", "a b", "a b", "ab", "a­b",
+             "strasse", "straße"]
+    pairs = spark.createDataFrame([(7, n) for n in same + apart], "nitProv long, razonSocialProv string")
+    rows = W.dim_supplier_from_pairs(pairs).collect()
+    assert sorted(r.razon_social for r in rows) == sorted([min(same), *apart])
+    keys = {r.razonSocialProv: r.id_proveedor
+            for r in W.supplier_key_map(pairs, W.dim_supplier_from_pairs(pairs)).collect()}
+    assert len(keys) == len(same + apart) and len({keys[n] for n in same}) == 1
