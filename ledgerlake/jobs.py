@@ -15,12 +15,13 @@ from .plans import analysis, checks, reports
 from .plans.lakehouse import Lakehouse
 from .plans.lakehouse import lakehouse_refresh as run_lakehouse_refresh
 from .plans.lakehouse import reconcile_gold_to_silver as run_reconcile_gold_to_silver
+from .plans.incremental import PurchaseWarehouse
 from .plans.refresh import warehouse_refresh as run_warehouse_refresh
 from .plans.warehouse import Warehouse
 from .session import scratch_path
-from .sources import SourceTables, read_table
+from .sources import KeyedTable, SourceTables, read_table
 from . import streaming as S
-from .streaming.events import purchase_event_values
+from .streaming.events import EVENT_FIELDS, purchase_event_values
 
 
 def warehouse_for(spark: SparkSession, folder: str) -> Warehouse:
@@ -486,10 +487,30 @@ def purchase_events_by_hour(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, out)
 
 
-def streamed_purchases_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Silver purchases with the captured messages merged in."""
-    return S.streamed_purchases_upsert(silver_purchases(spark, folder),
-                                       purchase_messages(spark, folder))
+def streamed_purchases_upsert(spark: SparkSession, folder: str,
+                              location: str | None = None) -> DataFrame:
+    """Silver purchases, stored and then kept up to date by a stream of the captured
+    messages: the latest message for an invoice replaces it or adds it."""
+    location = location or scratch_path(spark, "silver-purchases")
+    purchases = silver_purchases(spark, folder).select(*EVENT_FIELDS)
+    silver = KeyedTable(spark, f"{location}/compras", "idcompra", purchases.schema)
+    silver.create(purchases)
+    register = S.message_register(spark, f"{location}/mensajes")
+    register.clear()
+    S.purchase_stream_to_silver(purchase_message_stream(spark, folder), silver, register,
+                                f"{location}/checkpoint", available_now=True).awaitTermination()
+    return silver.read()
+
+
+def incremental_warehouse_load(spark: SparkSession, folder: str,
+                               location: str | None = None) -> DataFrame:
+    """Load calendar, suppliers and purchase fact, then apply the captured messages to
+    them: new days, new suppliers, new and corrected invoices. Returns each table's
+    row counts."""
+    tables = SourceTables(spark, folder)
+    warehouse = PurchaseWarehouse(spark, location or scratch_path(spark, "purchase-warehouse"))
+    warehouse.load(Warehouse(tables))
+    return warehouse.apply(tables["compra_eventos"], tables["puntoventa"])
 
 
 def publish_purchase_events(spark: SparkSession, folder: str,

@@ -12,12 +12,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..operators import stored_lookup
-from ..sources import overwrite_table, read_table
+from ..schemas import SOURCE_COLUMNS
+from ..sources import KeyedTable, overwrite_table, read_table
 from .events import (EVENT_FIELDS, decode_purchase_events, decoded_fields, is_bad_message,
                      message_text, with_parsed)
 
+_POSITION = SOURCE_COLUMNS["compra_eventos"]
+_REGISTER = T.StructType([T.StructField("idcompra", T.LongType()), T.StructField("arrived", T.StructType(
+    [T.StructField(c, _POSITION[c]) for c in ("timestamp", "partition", "offset")]))])
+
 
 def kafka_stream(spark: SparkSession, servers: str, topic: str,
                  starting_offsets: str = "earliest") -> DataFrame:
@@ -102,36 +108,68 @@ def purchase_events_by_hour(messages: DataFrame, output_path: str, checkpoint: s
 
 
 def latest_purchase_messages(messages: DataFrame) -> DataFrame:
-    """Latest decoded message per invoice id, by arrival time, partition, offset.
+    """Latest decoded message per invoice id, with its arrival time, partition and
+    offset as ``arrived``.
 
     ``max_by`` is a partial aggregate, so repeated ids combine map-side.
     """
     decoded = with_parsed(messages).select("timestamp", "partition", "offset", *decoded_fields())
-    position = F.struct("timestamp", "partition", "offset")
     rest = [c for c in EVENT_FIELDS if c != "idcompra"]
-    latest = (decoded.where(F.col("idcompra").isNotNull()).groupBy("idcompra")
-              .agg(F.max_by(F.struct(*rest), position).alias("m")))
-    return latest.select("idcompra", *[F.col("m")[c].alias(c) for c in rest])
+    latest = (decoded.where(F.col("idcompra").isNotNull())
+              .withColumn("arrived", F.struct("timestamp", "partition", "offset")).groupBy("idcompra")
+              .agg(F.max_by(F.struct(*rest, "arrived"), "arrived").alias("m")))
+    return latest.select("idcompra", "m.*")
+
+
+def message_register(spark: SparkSession, path: str) -> KeyedTable:
+    """Table of the latest message seen per invoice id; clear it before its first use."""
+    return KeyedTable(spark, path, "idcompra", _REGISTER)
+
+
+def unseen_messages(messages: DataFrame, register: KeyedTable) -> DataFrame:
+    """The latest message per invoice id, without those older than one that an earlier
+    batch brought. A message that the register holds already is returned again, so a
+    batch interrupted half-way can be repeated."""
+    latest = stored_lookup(latest_purchase_messages(messages), "purchase-messages")
+    known = register.near(latest).select("idcompra", F.col("arrived").alias("_known"))
+    newer = latest.join(known, "idcompra", "left").where("_known is null or arrived >= _known")
+    return stored_lookup(newer.drop("_known"), "purchase-updates")
 
 
-def purchase_updates(messages: DataFrame) -> DataFrame:
-    """Latest message per invoice id in silver form: a ``yyyy-MM-dd`` date text
-    becomes a date (else null) and null amounts become 0.0."""
-    return latest_purchase_messages(messages).select(
+def register_messages(register: KeyedTable, updates: DataFrame) -> None:
+    """Note ``updates`` as seen, once their effects are stored."""
+    register.merge(updates.select("idcompra", "arrived"), lambda stored, new: stored.join(
+        new.select("idcompra"), "idcompra", "left_anti").unionByName(new))
+
+
+def silver_rows(updates: DataFrame) -> DataFrame:
+    """Messages in silver form: a ``yyyy-MM-dd`` date text becomes a date (else null)
+    and null amounts become 0.0."""
+    return updates.select(
         "idcompra", "idPuntoVenta", "nitProv", "razonSocialProv", "numfact",
         F.try_to_date("fechaProv", "yyyy-MM-dd").alias("fechaProv"),
         *[F.coalesce(F.col(c), F.lit(0.0)).alias(c)
           for c in ["totalFact", "importeNeto", "creditoFiscal"]])
 
 
-def streamed_purchases_upsert(silver: DataFrame, messages: DataFrame) -> DataFrame:
-    """Merge the latest message per invoice id into silver purchases.
+def merge_into_silver(silver: KeyedTable, register: KeyedTable, messages: DataFrame) -> None:
+    """Merge a batch of messages into the stored silver purchases by invoice id: the
+    latest message for an id replaces its row or adds one. Other rows, silver's row
+    without an id included, stay. Merging a batch again changes nothing, and a message
+    older than one merged before is passed over."""
+    updates = unseen_messages(messages, register)
+    silver.merge(silver_rows(updates), lambda stored, new: stored.join(
+        new.select("idcompra"), "idcompra", "left_anti").unionByName(new))
+    register_messages(register, updates)
+
+
+def purchase_stream_to_silver(messages: DataFrame, silver: KeyedTable, register: KeyedTable,
+                              checkpoint: str, available_now: bool = False):
+    """Keep silver purchases up to date with the message stream, batch by batch.
 
-    The message replaces the silver row with its id or adds a new invoice;
-    silver rows without messages (and silver's null-id row) are unchanged.
-    Applying the same messages again changes nothing.
+    A batch that a stop interrupts runs again after the restart, which is harmless.
+    Returns the running query.
     """
-    base = silver.select(*EVENT_FIELDS)
-    updates = stored_lookup(purchase_updates(messages), "purchase-updates")
-    kept = base.join(updates.select("idcompra"), "idcompra", "left_anti")
-    return kept.unionByName(updates)
+    writer = (messages.writeStream.option("checkpointLocation", checkpoint)
+              .foreachBatch(lambda batch, _: merge_into_silver(silver, register, batch)))
+    return (writer.trigger(availableNow=True) if available_now else writer).start()

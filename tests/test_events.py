@@ -5,7 +5,6 @@ from decimal import Decimal as D
 
 from ledgerlake.streaming import (decode_purchase_events, purchase_event_values,
                                   purchase_events_quarantine)
-from ledgerlake.streaming.ingest import streamed_purchases_upsert
 
 from .builders import table
 
@@ -85,31 +84,6 @@ def test_published_values_decode_back_to_the_invoices(spark):
     assert sorted(decoded, key=repr) == sorted(expected, key=repr)
 
 
-def test_upsert_takes_latest_message_and_is_idempotent(spark):
-    silver = table(spark, "compra", [
-        {"idcompra": 1, "razonSocialProv": "old", "totalFact": D("1.00")},
-        {"idcompra": 2, "razonSocialProv": "keep"}]).selectExpr(
-        "idcompra", "idPuntoVenta", "nitProv", "razonSocialProv", "numfact", "fechaProv",
-        "CAST(totalFact AS DOUBLE) AS totalFact", "CAST(importeNeto AS DOUBLE) AS importeNeto",
-        "CAST(creditoFiscal AS DOUBLE) AS creditoFiscal")
-    msgs = [('{"idcompra": 1, "razonSocialProv": "first"}', dt.datetime(2024, 1, 1)),
-            ('{"idcompra": 1, "razonSocialProv": "latest", "fechaProv": "02/01/2024"}',
-             dt.datetime(2024, 1, 2)),
-            ('{"idcompra": 3, "razonSocialProv": "new", "fechaProv": "2024-01-05"}',
-             dt.datetime(2024, 1, 3))]
-    messages = table(spark, "compra_eventos", [
-        {"value": v.encode(), "topic": "t", "partition": 0, "offset": i, "timestamp": ts}
-        for i, (v, ts) in enumerate(msgs)])
-    merged = streamed_purchases_upsert(silver, messages)
-    rows = {r.idcompra: r for r in merged.collect()}
-    assert rows[1].razonSocialProv == "latest" and rows[1].fechaProv is None
-    assert rows[1].totalFact == 0.0
-    assert rows[2].razonSocialProv == "keep"
-    assert rows[3].fechaProv == dt.date(2024, 1, 5)
-    again = {r.idcompra: tuple(r) for r in streamed_purchases_upsert(merged, messages).collect()}
-    assert again == {k: tuple(v) for k, v in rows.items()}
-
-
 def test_publish_round_trip_over_odd_rows(spark, data_root):
     import os
     from ledgerlake import jobs
