@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .functions import calendar_month, fact_month, filing_status as status_of, is_canonical_month
-from .plans import analysis, checks, reports
+from .plans import analysis, checks, filings, reports
 from .plans.lakehouse import Lakehouse
 from .plans.lakehouse import lakehouse_refresh as run_lakehouse_refresh
 from .plans.lakehouse import reconcile_gold_to_silver as run_reconcile_gold_to_silver
@@ -399,6 +399,39 @@ def vat_credit_by_account(spark: SparkSession, folder: str) -> DataFrame:
     return analysis.vat_credit_by_account(warehouse_for(spark, folder))
 
 
+def account_tree_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchase totals at every level of the chart of accounts."""
+    t = SourceTables(spark, folder)
+    return analysis.account_tree_totals(t["compra"], t["cuenta"])
+
+
+def payroll_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Payroll and paid people per area and month, from salary histories."""
+    t = SourceTables(spark, folder)
+    return analysis.payroll_by_month(t["persona"], t["af_personal"])
+
+
+def fiscal_year_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales, purchases and VAT per company and fiscal year, closed at its own year end."""
+    t = SourceTables(spark, folder)
+    return filings.fiscal_year_totals(t["ventaestandar"], t["compra"], t["puntoventa"], t["empresa"])
+
+
+def monthly_vat_returns(spark: SparkSession, folder: str) -> DataFrame:
+    """VAT due per company and month, with unused credit carried forward."""
+    t = SourceTables(spark, folder)
+    return filings.monthly_vat_returns(t["ventaestandar"], t["compra"], t["puntoventa"])
+
+
+def monthly_purchase_books(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """Write each company's numbered monthly purchase book, and the invoices that fit
+    none, under ``location``; returns the books."""
+    t = SourceTables(spark, folder)
+    location = location or scratch_path(spark, "purchase-books")
+    filings.write_purchase_books(t["compra"], t["puntoventa"], f"{location}/books", f"{location}/set_aside")
+    return read_table(spark, f"{location}/books")
+
+
 def staff_headcount(spark: SparkSession, folder: str) -> DataFrame:
     """Headcount and payroll by area, contract type and role, without the
     placeholder person."""

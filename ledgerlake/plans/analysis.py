@@ -353,3 +353,56 @@ def vat_credit_by_account(wh: Warehouse) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("invoices"),
                  _zsum("total_factura").alias("total_factura"),
                  _zsum("credito_fiscal").alias("credito_fiscal")))
+
+
+def account_tree_totals(purchases: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Purchases at every level of the chart of accounts.
+
+    Distinct invoices are booked on the code of their account and on every code above
+    it (``1.2.04`` and its parents ``1.2`` and ``1``), whether or not the catalogue has
+    those. Invoices without an account code are booked on the null code, level 0. They
+    are summed per account before the codes are expanded.
+    """
+    booked = purchases.distinct().groupBy("idcuenta").agg(
+        F.count(F.lit(1)).alias("facturas"), _zsum("totalFact").alias("total_factura"),
+        _zsum("creditoFiscal").alias("credito_fiscal"))
+    parts = F.split("cod", r"\.")
+    upwards = F.transform(F.sequence(F.lit(1), F.size(parts)), lambda n: F.struct(
+        F.array_join(F.slice(parts, 1, n), ".").alias("codigo"),
+        F.when(n > 1, F.array_join(F.slice(parts, 1, n - 1), ".")).alias("codigo_padre"), n.alias("nivel")))
+    top = F.array(F.struct(F.lit(None).cast("string").alias("codigo"),
+                           F.lit(None).cast("string").alias("codigo_padre"), F.lit(0).alias("nivel")))
+    levels = booked.join(accounts.select("idcuenta", "cod"), "idcuenta", "left").select(
+        F.inline(F.when(F.col("cod").isNull(), top).otherwise(upwards)),
+        "facturas", "total_factura", "credito_fiscal")
+    return levels.groupBy("codigo", "codigo_padre", "nivel").agg(
+        F.sum("facturas").alias("facturas"), F.sum("total_factura").cast(SUM_MONEY).alias("total_factura"),
+        F.sum("credito_fiscal").cast(SUM_MONEY).alias("credito_fiscal"))
+
+
+def payroll_by_month(persons: DataFrame, posts: DataFrame) -> DataFrame:
+    """Monthly payroll and number of paid people per area, from salary histories.
+
+    The salary of a month is the last one that starts in it or before (the higher one
+    of two from the same day). Only the changes of each person are kept; per area they
+    add up to what is paid in every month from the first change to the last.
+    """
+    salaries = (posts.join(persons.select(F.col("idpersona").alias("idpersonal")).distinct(), "idpersonal")
+                .select("idpersonal", F.coalesce(F.trim("area"), F.lit(STAFF_DEFAULTS["AREA"])).alias("area"),
+                        F.inline_outer("sueldos")))
+    names = salaries.groupBy(F.lower("area").alias("_area")).agg(F.min("area").alias("area"))
+    from_month = (salaries.where("desde is not null and sueldo is not null")
+                  .groupBy("idpersonal", F.lower("area").alias("_area"), F.trunc("desde", "month").alias("month"))
+                  .agg(F.max(F.struct("desde", "sueldo"))["sueldo"].alias("_pay")))
+    before = F.lag("_pay").over(Window.partitionBy("idpersonal").orderBy("month"))
+    changes = (from_month.withColumn("_before", before).groupBy("_area", "month")
+               .agg(F.count_if(F.col("_before").isNull()).alias("_people"),
+                    F.sum(F.col("_pay") - F.coalesce("_before", F.lit(0))).alias("_pay")))
+    span = changes.agg(F.min("month"), F.max("month")).first()
+    months = F.sequence(*[F.lit(day).cast("date") for day in span], F.expr("interval 1 month"))
+    so_far = Window.partitionBy("_area").orderBy("month")
+    paid = (names.withColumn("month", F.explode(months)).join(changes, ["_area", "month"], "left")
+            .select("area", "month", F.sum("_people").over(so_far).alias("people"),
+                    F.sum("_pay").over(so_far).cast(SUM_MONEY).alias("payroll")))
+    return paid.where("people > 0").select(F.year("month").alias("anio"), F.month("month").alias("mes"),
+                                           "area", "people", "payroll")

@@ -145,3 +145,31 @@ WHERE NOT EXISTS (SELECT 1 FROM seen s WHERE s.idempresa = e.idempresa AND s.ym
 VAT_CREDIT_BY_ACCOUNT_SQL = _with(f"""SELECT id_cuenta, anio, mes, CAST(count(*) AS BIGINT) AS invoices,
   {_sums(['total_factura', 'credito_fiscal'])}
 FROM dated GROUP BY 1, 2, 3""", _DATED)
+
+ACCOUNT_TREE_TOTALS_SQL = """WITH RECURSIVE booked AS (
+  SELECT cod, count(*) AS n, coalesce(sum(totalFact), 0) AS t, coalesce(sum(creditoFiscal), 0) AS c
+  FROM (SELECT DISTINCT * FROM compra) LEFT JOIN cuenta USING (idcuenta) GROUP BY cod
+), up AS (
+  SELECT cod AS code, n, t, c FROM booked
+  UNION ALL SELECT regexp_replace(code, '\\.[^.]*$', ''), n, t, c FROM up WHERE contains(code, '.')
+)
+SELECT code AS codigo,
+  CASE WHEN contains(code, '.') THEN regexp_replace(code, '\\.[^.]*$', '') END AS codigo_padre,
+  CAST(coalesce(len(code) - len(replace(code, '.', '')) + 1, 0) AS INTEGER) AS nivel,
+  CAST(sum(n) AS BIGINT) AS facturas, CAST(sum(t) AS DECIMAL(28, 2)) AS total_factura,
+  CAST(sum(c) AS DECIMAL(28, 2)) AS credito_fiscal FROM up GROUP BY code"""
+
+PAYROLL_BY_MONTH_SQL = """WITH entries AS (
+  SELECT idpersonal, coalesce(trim(area), 'Sin Área') AS area, unnest(sueldos) AS e
+  FROM af_personal WHERE idpersonal IN (SELECT idpersona FROM persona)
+), paid AS (
+  SELECT idpersonal, area, e.desde AS d, e.sueldo AS s FROM entries WHERE e.desde IS NOT NULL AND e.sueldo IS NOT NULL
+), months AS (
+  SELECT unnest(generate_series(date_trunc('month', min(d)), date_trunc('month', max(d)), INTERVAL 1 MONTH)) AS m
+  FROM paid
+), current AS (
+  SELECT m, idpersonal, area, s, row_number() OVER (PARTITION BY m, idpersonal ORDER BY d DESC, s DESC) AS rn
+  FROM months JOIN paid ON d <= last_day(m)
+)
+SELECT CAST(year(m) AS INTEGER) AS anio, CAST(month(m) AS INTEGER) AS mes, min(area) AS area,
+  count(*) AS people, CAST(sum(s) AS DECIMAL(28, 2)) AS payroll FROM current WHERE rn = 1 GROUP BY m, lower(area)"""

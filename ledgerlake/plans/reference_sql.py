@@ -9,6 +9,7 @@ tests use properties, round trips or brute force instead.
 from ..streaming import events_sql as E
 from . import analysis_sql as A
 from . import checks_sql as C
+from . import filings_sql as P
 from . import lakehouse_sql as L
 from . import reports_sql as R
 from . import warehouse_sql as W
@@ -87,5 +88,9 @@ REFERENCE_SQL = {
     "company_activity_mix": A.COMPANY_ACTIVITY_MIX_SQL,
     "large_purchase_bank_coverage": A.LARGE_PURCHASE_BANK_COVERAGE_SQL,
     "tracking_filing_gaps": A.TRACKING_FILING_GAPS_SQL,
+    "account_tree_totals": A.ACCOUNT_TREE_TOTALS_SQL,
+    "payroll_by_month": A.PAYROLL_BY_MONTH_SQL,
+    "fiscal_year_totals": P.FISCAL_YEAR_TOTALS_SQL,
+    "monthly_purchase_books": P.MONTHLY_PURCHASE_BOOKS_SQL,
     "vat_credit_by_account": A.VAT_CREDIT_BY_ACCOUNT_SQL,
 }
