@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .functions import calendar_month, fact_month, filing_status as status_of, is_canonical_month
-from .plans import analysis, checks, filings, reports
+from .plans import analysis, checks, filings, matching, reports
 from .plans.lakehouse import Lakehouse
 from .plans.lakehouse import lakehouse_refresh as run_lakehouse_refresh
 from .plans.lakehouse import reconcile_gold_to_silver as run_reconcile_gold_to_silver
@@ -432,6 +432,18 @@ def monthly_purchase_books(spark: SparkSession, folder: str, location: str | Non
     return read_table(spark, f"{location}/books")
 
 
+def invoice_payment_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchase invoices matched one to one with the bank payments that settled them."""
+    t = SourceTables(spark, folder)
+    return matching.invoice_payment_matches(t["compra"], t["puntoventa"], t["bancarizacion_detalle"])
+
+
+def supplier_name_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Spellings of each supplier tax id, grouped by the legal name they probably mean."""
+    t = SourceTables(spark, folder)
+    return matching.supplier_name_groups(t["compra"], t["compraestandar"])
+
+
 def staff_headcount(spark: SparkSession, folder: str) -> DataFrame:
     """Headcount and payroll by area, contract type and role, without the
     placeholder person."""
