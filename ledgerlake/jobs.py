@@ -519,6 +519,20 @@ def purchase_stream_to_bronze(spark: SparkSession, folder: str,
     return S.read_streamed_bronze(spark, bronze)
 
 
+def purchase_stream_without_repeats(spark: SparkSession, folder: str,
+                                    location: str | None = None) -> DataFrame:
+    """Stream the captured messages into a bronze table with all of them, and into one
+    that has a message sent again within ten minutes only once; returns the second."""
+    location = location or scratch_path(spark, "purchase-messages-once")
+    bronze = S.purchase_stream_to_bronze(purchase_message_stream(spark, folder), f"{location}/bronze",
+                                         f"{location}/bronze-checkpoint", available_now=True)
+    once = S.purchase_stream_without_repeats(purchase_message_stream(spark, folder), f"{location}/once",
+                                             f"{location}/once-checkpoint", available_now=True)
+    for query in (bronze, once):
+        query.awaitTermination()
+    return read_table(spark, f"{location}/once")
+
+
 def read_streamed_bronze(spark: SparkSession, folder: str) -> DataFrame:
     """What the purchase stream committed, read as a batch."""
     return purchase_stream_to_bronze(spark, folder)
