@@ -9,28 +9,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Columns of counted rule violations.
+VIOLATIONS = "table_name string, column_name string, rule string, violations bigint"
+
 
 def duplicate_keys(df: DataFrame, table: str, key: str) -> DataFrame:
     """Non-null key values held by two or more rows.
 
-    Columns: table_name, key_value, occurrences, identical (all rows equal).
-    Only the key column is shuffled to find repeated keys; whole rows are
-    compared just for those keys (``min`` and ``max`` of the row agree
-    exactly when all its rows are equal).
+    Columns: table_name, key_value, occurrences, identical (all rows equal). One
+    grouping of keys and row digests, combined on the map side. The digest includes
+    which columns are null, as hashing passes over nulls.
     """
-    from .lookup import stored_lookup
     rest = [c for c in df.columns if c != key]
-    repeated = (df.where(F.col(key).isNotNull()).groupBy(key)
-                .agg(F.count(F.lit(1)).alias("occurrences"))
-                .where(F.col("occurrences") > 1))
-    rows = df.join(stored_lookup(repeated.select(key)), key, "left_semi")
-    row = F.struct(*rest) if rest else F.lit(0)
-    same = (rows.groupBy(key)
-            .agg(F.count(F.lit(1)).alias("occurrences"),
-                 F.min(row).eqNullSafe(F.max(row)).alias("identical")))
-    return same.select(F.lit(table).alias("table_name"),
-                       F.col(key).cast("bigint").alias("key_value"),
-                       F.col("occurrences").cast("bigint"), "identical")
+    row = F.xxhash64(*rest, *[F.col(c).isNull() for c in rest]) if rest else F.lit(0)
+    return (df.where(F.col(key).isNotNull()).select(F.col(key).cast("bigint").alias("key_value"), row.alias("_row"))
+            .groupBy("key_value").agg(F.count(F.lit(1)).alias("occurrences"),
+                                      (F.min("_row") == F.max("_row")).alias("identical"))
+            .where("occurrences > 1")
+            .select(F.lit(table).alias("table_name"), "key_value", "occurrences", "identical"))
 
 
 def orphan_keys(fact: DataFrame, fact_name: str, key: str, dimension: DataFrame,
@@ -79,8 +75,7 @@ def rule_violations(df: DataFrame, table: str, rules: list[tuple[str, str, Colum
     one violating row.
     """
     if not rules:
-        schema = "table_name string, column_name string, rule string, violations bigint"
-        return df.sparkSession.createDataFrame([], schema)
+        return df.sparkSession.createDataFrame([], VIOLATIONS)
     counts = df.agg(*[F.count_if(pred).alias(f"_{i}") for i, (_, _, pred) in enumerate(rules)])
     entries = F.array(*[F.struct(F.lit(col).alias("column_name"), F.lit(rule).alias("rule"),
                                  F.col(f"_{i}").cast("bigint").alias("violations"))

@@ -34,11 +34,14 @@ def fiscal_rows(wh: Warehouse) -> DataFrame:
 
 
 def dq_orphan_keys(wh: Warehouse) -> DataFrame:
-    """Fact key values that no dimension row carries (null keys pass)."""
+    """Fact key values that no dimension row carries (null keys pass).
+
+    Supplier keys are not looked up: suppliers are built from the invoices themselves,
+    and an invoice gets its key by joining them.
+    """
     checks = [
-        ("fact_compras", wh.purchase_rows, [("id_fecha", wh.dim_date, "id_fecha"),
-                                            ("id_empresa", wh.dim_company, "id_empresa"),
-                                            ("id_proveedor", wh.dim_supplier, "id_proveedor")]),
+        ("fact_compras", wh.unkeyed_purchase_rows, [("id_fecha", wh.dim_date, "id_fecha"),
+                                                    ("id_empresa", wh.dim_company, "id_empresa")]),
         ("fact_bancarizacion", wh.bank_payment_rows, [
             ("id_fecha", wh.dim_date, "id_fecha"), ("id_empresa", wh.dim_company, "id_empresa"),
             ("id_entidad", wh.dim_bank, "id_entidad")]),
@@ -71,7 +74,7 @@ def dq_required_fields(wh: Warehouse) -> DataFrame:
     return required_field_violations({
         "d_tiempo": wh.dim_date, "d_empresa": wh.dim_company, "d_proveedor": wh.dim_supplier,
         "d_entidad_financiera": wh.dim_bank, "d_personal": wh.dim_staff,
-        "fact_compras": wh.purchase_rows.withColumn("id_fact_compra", F.lit(0)),
+        "fact_compras": wh.unkeyed_purchase_rows.withColumn("id_fact_compra", F.lit(0)),
         "fact_bancarizacion": wh.bank_payment_rows.withColumn("id_fact_bancarizacion", F.lit(0)),
         "fact_control_fiscal_ventas": fiscal_rows(wh).withColumn("id_fact_control", F.lit(0)),
     })

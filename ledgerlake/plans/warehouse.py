@@ -5,8 +5,9 @@ numbered 1..n in natural-key order (see :mod:`ledgerlake.operators.keys`), so a
 rerun on the same input gives identical tables.
 
 Join strategy: the calendar (one row per observed day, bounded by the date
-span) and the activity catalogue (a fixed list) are broadcast explicitly. Lookups derived from the data (supplier spellings, bank matches,
-staff ids) are broadcast only after counting them under a row bound. Other
+span) and the activity catalogue (a fixed list) are broadcast explicitly. Lookups
+derived from the data (supplier spellings, bank matches, staff ids) are stored
+first, so that Spark knows their size and broadcasts them only where they fit. Other
 joins follow Spark's size estimates and adaptive execution, which splits
 skewed partitions (one supplier holding a large share of invoices, for
 example).
@@ -199,15 +200,19 @@ def dim_staff(persons: DataFrame, assignments: dict[str, DataFrame] | None = Non
 # --------------------------------------------------------------------- facts
 
 def purchase_rows(compra: DataFrame, points_of_sale: DataFrame,
-                  supplier_map: DataFrame) -> DataFrame:
+                  supplier_map: DataFrame | None) -> DataFrame:
     """Invoices with a known point of sale and supplier, without generated key.
 
-    The supplier map (distinct spellings) is broadcast when its row count is
-    under the bound, so the invoices are not shuffled for this join.
+    The supplier map (distinct spellings) is stored, so Spark broadcasts it where it
+    fits and the invoices are not shuffled for this join. Every invoice with a tax id
+    and a name has a supplier; without a map the same rows come with supplier key 0.
     """
+    if supplier_map is None:
+        suppliers = compra.dropna(subset=["nitProv", "razonSocialProv"]).withColumn("id_proveedor", F.lit(0).cast("bigint"))
+    else:
+        suppliers = compra.join(stored_lookup(supplier_map), ["nitProv", "razonSocialProv"])
     owners = points_of_sale.select("idPuntoVenta", F.col("idEmpresa").alias("id_empresa"))
-    return (compra.join(owners, "idPuntoVenta")
-            .join(stored_lookup(supplier_map), ["nitProv", "razonSocialProv"])
+    return (suppliers.join(owners, "idPuntoVenta")
             .select(F.col("idcompra").alias("id_compra_oltp"),
                     date_key("fechaProv").alias("id_fecha"), "id_empresa", "id_proveedor",
                     F.col("idcuenta").alias("id_cuenta"),
@@ -244,8 +249,8 @@ def bank_tax_id_matches(payments: DataFrame, banks: DataFrame) -> DataFrame:
 def bank_payment_rows(payments: DataFrame, matches: DataFrame) -> DataFrame:
     """Payments with the matched bank; a shared tax id gives one row per bank.
 
-    The match list has one row per distinct typed tax id and bank; it is
-    broadcast when under the row bound, so payments are not shuffled for it.
+    The match list has one row per distinct typed tax id and bank; it is stored,
+    so payments are not shuffled for it where it fits into memory.
     """
     pairs = stored_lookup(matches.select("nit_entidad_financiera", "id_entidad"))
     return (payments.join(pairs, "nit_entidad_financiera", "left")
@@ -264,7 +269,7 @@ def fact_bank_payments(rows: DataFrame) -> DataFrame:
 
 
 def staff_ids(staff: DataFrame) -> DataFrame:
-    """Distinct staff ids as ``_staff``, broadcast when under the row bound."""
+    """Distinct staff ids as ``_staff``, stored for joins."""
     return stored_lookup(staff.select(F.col("id_personal").alias("_staff")).distinct())
 
 
@@ -400,6 +405,11 @@ class Warehouse:
     def purchase_rows(self) -> DataFrame:
         return purchase_rows(self.t["compra"], self.t["puntoventa"], self.supplier_map)
 
+    @cached_property
+    def unkeyed_purchase_rows(self) -> DataFrame:
+        """Purchase rows for checks and totals that need no supplier keys."""
+        return purchase_rows(self.t["compra"], self.t["puntoventa"], None)
+
     @cached_property
     def fact_purchases(self) -> DataFrame:
         return fact_purchases(self.purchase_rows)

@@ -8,12 +8,17 @@ session may fall back to a private temporary folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
+# Scratch folders made so far in a block of reclaimed_scratch().
+_reclaimed: ContextVar[list[str] | None] = ContextVar("reclaimed", default=None)
+
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -74,6 +79,26 @@ def scratch_root(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path under the scratch root for one run."""
-    root = scratch_root(spark)
-    return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}") if "://" not in root \
-        else f"{root}/{name}-{uuid.uuid4().hex[:12]}"
+    path = f"{scratch_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+    made = _reclaimed.get()
+    if made is not None:
+        made.append(path)
+    return path
+
+
+@contextmanager
+def reclaimed_scratch(spark: SparkSession) -> Iterator[None]:
+    """Delete the scratch folders that the block makes once it is done.
+
+    For jobs that store their results before they end; nothing they return may still
+    read from the scratch folder.
+    """
+    made: list[str] = []
+    token = _reclaimed.set(made)
+    try:
+        yield
+    finally:
+        _reclaimed.reset(token)
+        for name in made:
+            path = spark._jvm.org.apache.hadoop.fs.Path(name)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)

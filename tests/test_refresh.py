@@ -2,8 +2,12 @@
 
 import os
 
+import pytest
+
 from ledgerlake import jobs
 from ledgerlake.plans.refresh import DIMENSIONS, FACTS, create_warehouse_schema
+from ledgerlake.session import scratch_root
+from ledgerlake.sources import Releases
 
 from .compare import rows_of_spark
 
@@ -19,10 +23,36 @@ def test_warehouse_refresh_is_repeatable(spark, data_root, tmp_path):
     counts = {r.table_name: r.row_count for r in
               jobs.warehouse_refresh(spark, folder, location).collect()}
     assert set(counts) == set(DIMENSIONS + FACTS)
-    first = _snapshot(spark, location, DIMENSIONS + FACTS)
+    releases = Releases(spark, location)
+    first_folder = releases.current()
+    first = _snapshot(spark, first_folder, DIMENSIONS + FACTS)
+    assert counts == {name: len(rows) for name, rows in first.items()}
+    jobs.warehouse_refresh(spark, folder, location).collect()
+    assert releases.current() != first_folder
+    assert _snapshot(spark, releases.current(), DIMENSIONS + FACTS) == first
+    assert spark.read.parquet(os.path.join(releases.current(), "_quality/orphan_keys")).count() == 0
+    broken = spark.read.parquet(os.path.join(releases.current(), "_quality/required_fields"))
+    assert sorted(map(tuple, broken.collect())) == sorted(map(tuple, jobs.dq_required_fields(spark, folder).collect()))
     jobs.warehouse_refresh(spark, folder, location).collect()
-    assert _snapshot(spark, location, DIMENSIONS + FACTS) == first
-    assert spark.read.parquet(os.path.join(location, "_quality/orphan_keys")).count() == 0
+    assert releases.current() == first_folder and sorted(os.listdir(location)) == ["a", "b", "releases"]
+
+
+def test_a_failed_refresh_leaves_the_warehouse_and_no_scratch(spark, data_root, tmp_path, monkeypatch):
+    folder, location = os.path.join(data_root, "sf0.001"), str(tmp_path / "dw")
+    before = set(os.listdir(scratch_root(spark)))
+    jobs.warehouse_refresh(spark, folder, location)
+    current = Releases(spark, location).current()
+    days = spark.read.parquet(current + "/d_tiempo").count()
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+    monkeypatch.setattr("ledgerlake.plans.warehouse.fact_fiscal", stop)
+    with pytest.raises(RuntimeError):
+        jobs.warehouse_refresh(spark, folder, location)
+    assert Releases(spark, location).current() == current
+    assert spark.read.parquet(current + "/d_tiempo").count() == days
+    # Checkpoints lie in folders named by a UUID and are removed by Spark itself.
+    assert {name for name in set(os.listdir(scratch_root(spark))) - before if name.count("-") != 4} == set()
 
 
 def test_lakehouse_refresh_replaces_tables_and_schema(spark, data_root, tmp_path):
