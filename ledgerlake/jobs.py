@@ -457,8 +457,9 @@ def dim_account(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fixed_asset_depreciation(spark: SparkSession, folder: str) -> DataFrame:
-    """Value, accumulated depreciation and net cost of fixed assets by unit,
-    account code and state, as of the latest purchase invoice."""
+    """Value, accumulated depreciation and net cost of fixed assets by unit, account
+    and state, as of the latest purchase invoice. An asset keeps its account code even
+    if no depreciation rate or no account is on record for it."""
     t = SourceTables(spark, folder)
     as_of = t["compra"].agg(F.max("fechaProv")).first()[0]
     clean = lambda c: F.initcap(F.trim(c)).alias(c)
@@ -467,8 +468,10 @@ def fixed_asset_depreciation(spark: SparkSession, folder: str) -> DataFrame:
         clean("estado"), "costo", F.col("fechaadq").alias("fecha_alta"))
     rates = t["af_cuentas"].select(F.col("codigo").alias("id_cuenta"), F.col("codigo").alias("codigo_cuenta"),
                                    F.col("vidautil").alias("vida_util"), F.col("pdep").alias("porcentaje_depreciacion"))
-    return analysis.fixed_asset_depreciation(assets, rates, as_of).drop("id_cuenta")
-
+    totals = analysis.fixed_asset_depreciation(assets, rates, as_of).drop("codigo_cuenta")
+    names = t["cuenta"].groupBy(F.col("cod").alias("codigo_cuenta")).agg(F.min("nombre").alias("cuenta"))
+    coded = totals.withColumnRenamed("id_cuenta", "codigo_cuenta").join(names, "codigo_cuenta", "left")
+    return coded.select("unidad", "codigo_cuenta", "cuenta", *totals.columns[2:])
 
 
 # ------------------------------------------------------------ streaming
@@ -568,7 +571,7 @@ def incremental_warehouse_load(spark: SparkSession, folder: str,
     row counts."""
     tables = SourceTables(spark, folder)
     warehouse = PurchaseWarehouse(spark, location or scratch_path(spark, "purchase-warehouse"))
-    warehouse.load(Warehouse(tables))
+    warehouse.load(tables)
     return warehouse.apply(tables["compra_eventos"], tables["puntoventa"])
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ..functions import date_key, supplier_name_key
 from ..operators import insert_new_keys, stored_lookup, with_sequence_ids
 from ..schemas import MONEY, SUM_MONEY, WAREHOUSE_SCHEMAS
+from ..session import reclaimed_scratch
 from ..sources import KeyedTable, overwrite_table, read_table
 from ..streaming.ingest import message_register, register_messages, unseen_messages
 from . import warehouse as W
@@ -78,14 +79,16 @@ class PurchaseWarehouse:
     def read(self, name: str) -> DataFrame:
         return self.fact.read() if name == FACT else read_table(self.spark, self._path(name))
 
-    def load(self, source: W.Warehouse) -> None:
-        """Replace all three tables by those of ``source`` and forget all messages."""
-        overwrite_table(source.dim_date, self._path("d_tiempo"))
-        overwrite_table(source.dim_supplier, self._path("d_proveedor"))
-        suppliers = W.supplier_key_map(source.supplier_pairs, self.read("d_proveedor"))
-        rows = W.fact_purchases(W.purchase_rows(source.t["compra"], source.t["puntoventa"], suppliers))
-        self.fact.create(rows, in_key_order=True)
-        self.register.clear()
+    def load(self, tables) -> None:
+        """Replace all three tables by those built from ``tables`` and forget all messages."""
+        with reclaimed_scratch(self.spark):
+            source = W.Warehouse(tables)
+            overwrite_table(source.dim_date, self._path("d_tiempo"))
+            overwrite_table(source.dim_supplier, self._path("d_proveedor"))
+            suppliers = W.supplier_key_map(source.supplier_pairs, self.read("d_proveedor"))
+            self.fact.create(W.fact_purchases(W.purchase_rows(
+                tables["compra"], tables["puntoventa"], suppliers)), in_key_order=True)
+            self.register.clear()
 
     def _append(self, rows: DataFrame, name: str) -> int:
         """Append rows not stored yet and return their number."""
@@ -98,6 +101,10 @@ class PurchaseWarehouse:
     def apply(self, messages: DataFrame, points_of_sale: DataFrame) -> DataFrame:
         """Apply a batch of messages; per table, its rows before and after, those added
         and updated, and the fact's invoiced total."""
+        with reclaimed_scratch(self.spark):
+            return self._apply(messages, points_of_sale)
+
+    def _apply(self, messages: DataFrame, points_of_sale: DataFrame) -> DataFrame:
         names = ["d_tiempo", "d_proveedor", FACT]
         self.fact.recover()
         before = {name: self.read(name).count() for name in names}

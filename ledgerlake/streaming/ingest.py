@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from ..operators import stored_lookup
 from ..schemas import SOURCE_COLUMNS
+from ..session import reclaimed_scratch
 from ..sources import KeyedTable, overwrite_table, read_table
 from .events import (EVENT_FIELDS, decode_purchase_events, decoded_fields, is_bad_message,
                      message_text, with_parsed)
@@ -157,10 +158,11 @@ def merge_into_silver(silver: KeyedTable, register: KeyedTable, messages: DataFr
     latest message for an id replaces its row or adds one. Other rows, silver's row
     without an id included, stay. Merging a batch again changes nothing, and a message
     older than one merged before is passed over."""
-    updates = unseen_messages(messages, register)
-    silver.merge(silver_rows(updates), lambda stored, new: stored.join(
-        new.select("idcompra"), "idcompra", "left_anti").unionByName(new))
-    register_messages(register, updates)
+    with reclaimed_scratch(silver.spark):
+        updates = unseen_messages(messages, register)
+        silver.merge(silver_rows(updates), lambda stored, new: stored.join(
+            new.select("idcompra"), "idcompra", "left_anti").unionByName(new))
+        register_messages(register, updates)
 
 
 def purchase_stream_to_silver(messages: DataFrame, silver: KeyedTable, register: KeyedTable,

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from ledgerlake import jobs
 from ledgerlake.plans.incremental import PurchaseWarehouse
-from ledgerlake.plans.warehouse import Warehouse
 from ledgerlake.sources import KeyedTable
 from ledgerlake.streaming import merge_into_silver, message_register
 
@@ -101,7 +100,7 @@ def loaded(spark, scratch):
     tables = Tables(spark, puntoventa=[{"idPuntoVenta": 1, "idEmpresa": 10}, {"idPuntoVenta": 2, "idEmpresa": 20}],
                     compra=[bought(1), bought(1), bought(2), bought(None)])
     warehouse = PurchaseWarehouse(spark, scratch + "/warehouse")
-    warehouse.load(Warehouse(tables))
+    warehouse.load(tables)
     apply = lambda *sent: {r.table_name: tuple(r)[1:] for r in
                            warehouse.apply(messages(spark, *sent), tables["puntoventa"]).collect()}
     return warehouse, apply

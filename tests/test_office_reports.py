@@ -3,8 +3,12 @@
 import datetime as dt
 from decimal import Decimal as D
 
+from pyspark.sql import functions as F
+
+from ledgerlake.jobs import fixed_asset_depreciation
 from ledgerlake.operators import insert_new_keys
 from ledgerlake.plans.analysis import staff_headcount, tracking_filing_gaps
+from ledgerlake.sources import SourceTables
 
 from .builders import table
 
@@ -36,3 +40,15 @@ def test_new_keys_are_inserted_once(spark):
     rows = spark.createDataFrame([(1, "a"), (2, "b"), (2, "c")], "k int, v string")
     target = spark.createDataFrame([(1, "old")], "k int, v string")
     assert [r.k for r in insert_new_keys(rows, target, "k").collect()] == [2]
+
+
+def test_assets_keep_their_account_code(spark, sf_dir):
+    t = SourceTables(spark, sf_dir)
+    rows = fixed_asset_depreciation(spark, sf_dir).collect()
+    keys = [(r.unidad, r.codigo_cuenta, r.estado) for r in rows]
+    assets = t["af_activos"].distinct()
+    assert len(keys) == len(set(keys)) and sum(r.activos for r in rows) == assets.count()
+    assert sum(r.activos for r in rows if r.codigo_cuenta is None) == assets.where("codigo is null").count()
+    names = {r.cod: r.nombre for r in t["cuenta"].orderBy(F.desc("nombre")).collect()}
+    assert {r.codigo_cuenta: r.cuenta for r in rows if r.codigo_cuenta} == {
+        r.codigo_cuenta: names.get(r.codigo_cuenta) for r in rows if r.codigo_cuenta}
