@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .text import computed, without_keys
+from .text import computed, row_name, without_rows
 
 WINDOW_WORDS, SHARE = 5, 0.8
 # Words of a window that must not be placeholders.
@@ -189,6 +189,9 @@ def leaked_questions(docs: DataFrame, questions: DataFrame, key: str = "doc_id",
             .groupBy(F.col("key").alias(key), F.col("item").alias(item)).agg(F.max("share").alias("share")))
 
 
-def without_leaks(docs: DataFrame, questions: DataFrame, key: str = "doc_id", **columns) -> DataFrame:
-    """The rows of ``docs`` that hold none of ``questions``."""
-    return without_keys(docs, leaked_questions(docs, questions, key, **columns), key)
+def without_leaks(docs: DataFrame, questions: DataFrame, key: str = "doc_id", text: str = "text",
+                  **columns) -> DataFrame:
+    """The rows of ``docs`` that hold none of ``questions``. Rows are judged one by one,
+    also those with a null or shared key."""
+    named = docs.select(row_name(key, text).alias(key), text)
+    return without_rows(docs, leaked_questions(named, questions, key, text, **columns).select(key), key, text)

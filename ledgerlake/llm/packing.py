@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .text import ascii_lower
+from .text import ascii_lower, row_name
 
 # Characters of a sequence, and the part of it that one source may fill.
 CAPACITY, SOURCE_SHARE = 32768, 0.5
@@ -146,9 +146,12 @@ def pack_documents(docs: DataFrame, capacity: int = CAPACITY, key: str = "doc_id
     return packed.withColumnRenamed("key", key)
 
 
-def packed_texts(docs: DataFrame, placed: DataFrame, key: str = "doc_id",
-                 text: str = "text") -> DataFrame:
-    """``placed`` with the text of each piece; keys must be unique and not null."""
-    texts = docs.select(key, F.coalesce(F.col(text), F.lit("")).alias("_text"))
-    return placed.join(texts, key).withColumn(
-        text, F.substring(F.col("_text"), F.col("start") + 1, F.col("size"))).drop("_text")
+def packed_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", **options) -> DataFrame:
+    """What :func:`pack_documents` returns, with the text of each piece. Rows with null
+    or shared keys keep their own texts."""
+    named = docs.withColumn(key, row_name(key, text))
+    texts = named.select(F.col(key).alias("name"), F.coalesce(text, F.lit("")).alias("whole")).dropDuplicates(["name"])
+    placed = pack_documents(named, key=key, text=text, **options).withColumnRenamed(key, "name")
+    return placed.join(texts, "name").select(
+        F.col("name")["key"].alias(key), "start", "size", "sequence", "place",
+        F.substring("whole", F.col("start") + 1, F.col("size")).alias(text))

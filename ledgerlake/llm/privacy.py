@@ -205,7 +205,8 @@ def sanitised(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with each protected span of ``text`` replaced by its kind, such
     as ``<email>``. Overlapping spans are replaced together, under the kind of
     the first; null texts stay null."""
-    columns = docs.columns
+    # Columns of any name survive, as only the text goes through the steps below.
+    row = F.struct(*[F.col(c) for c in docs.columns]).alias("row")
     spans = F.col("spans")
     # A span counts from the furthest end of the spans before it.
     merged = F.aggregate(spans, F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out")),
@@ -217,5 +218,6 @@ def sanitised(docs: DataFrame, text: str = "text") -> DataFrame:
         .otherwise(a["out"]).alias("out")))
     replaced = _let(merged, lambda m: F.concat(F.array_join(m["out"], ""), F.substring(
         F.col(text), m["at"] + 1, F.char_length(text))))
-    return protected_spans(docs, text).withColumn(
-        text, F.when(F.size(spans) > 0, replaced).otherwise(F.col(text))).select(*columns)
+    changed = protected_spans(docs.select(row, F.col(text)), text).withColumn(
+        text, F.when(F.size(spans) > 0, replaced).otherwise(F.col(text)))
+    return changed.select(*[F.col(text) if c == text else F.col("row")[c].alias(c) for c in docs.columns])

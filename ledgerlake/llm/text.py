@@ -51,7 +51,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def without_keys(docs: DataFrame, rejected: DataFrame, key: str) -> DataFrame:
-    """The rows of ``docs`` whose ``key`` is not in ``rejected``; null is a key."""
-    gone = rejected.select(F.col(key).alias("_rejected")).distinct()
-    return docs.join(gone, docs[key].eqNullSafe(F.col("_rejected")), "left_anti")
+def row_name(key: str = "doc_id", text: str = "text") -> Column:
+    """Names a row by its key and text, for tables in which keys are null or shared.
+
+    Rows equal in both have one name. Names order like their keys, null keys last.
+    """
+    return F.struct(F.col(key).isNull().alias("no_key"), F.col(key).alias("key"), F.xxhash64(text).alias("digest"))
+
+
+def without_rows(docs: DataFrame, rejected: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose name is not in ``rejected``, a table of one column."""
+    gone = rejected.toDF("name").distinct()
+    return docs.join(gone, row_name(key, text) == gone["name"], "left_anti")

@@ -170,8 +170,9 @@ def _calibrated(x: np.ndarray, y: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame, training: Column, key: str = "doc_id",
                     text: str = "text", label: str = "toxic",
-                    per_class: int = SAMPLE_PER_CLASS) -> DataFrame:
-    """``(key, score)`` for every row of ``docs``: the probability of label 1.
+                    per_class: int = SAMPLE_PER_CLASS, name: Column | None = None) -> DataFrame:
+    """``(key, score)`` for every row of ``docs``: the probability of label 1. Rows are
+    named by ``name`` instead of their key if given.
 
     Learns from ``labels(key, label)`` where ``training`` holds, from at most
     ``per_class`` documents of each class. Null and empty texts have no windows
@@ -190,7 +191,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, training: Column, key: s
     if seen["label"].nunique() == 2:
         weights = _calibrated(np.stack(seen["features"].tolist()), seen["label"].to_numpy(float),
                               seen["weight"].to_numpy(float))
-    scored = _feature_rows(docs.select(F.col(key).alias("key"), ascii_lower(F.col(text)).alias("text")),
+    scored = _feature_rows(docs.select((F.col(key) if name is None else name).alias("key"), ascii_lower(F.col(text)).alias("text")),
                            dictionaries)
     if weights is None:
         return scored.select(F.col("key").alias(key), F.lit(0.0).alias("score"))
