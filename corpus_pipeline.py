@@ -2,8 +2,9 @@
 
 Each stage takes the documents its predecessor kept and the folder with the
 tables it may look up (``labels``, ``benchmark``). All but the last return rows
-shaped like ``documents``. Rows that share a ``doc_id`` stay or go together; an
-empty table passes every stage.
+shaped like ``documents``, extra columns of any name included. Rows are told apart by
+``doc_id`` and text, so rows with a null or shared id are judged one by one, and only
+rows equal in both stay or go together. An empty table passes every stage.
 """
 
 from __future__ import annotations
@@ -12,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.benchmarks import without_leaks
-from ledgerlake.llm.packing import pack_documents, packed_texts
+from ledgerlake.llm.packing import packed_texts
 from ledgerlake.llm.privacy import sanitised
 from ledgerlake.llm.simhash import simhash_groups
-from ledgerlake.llm.text import fold, without_keys
+from ledgerlake.llm.text import fold, row_name, without_rows
 from ledgerlake.llm.toxicity import toxicity_scores
 from ledgerlake.session import scratch_path
 from ledgerlake.sources.tables import read_source
@@ -24,14 +25,14 @@ from ledgerlake.sources.tables import read_source
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity classifier does not reject."""
     scores = toxicity_scores(docs, read_source(spark, sf_dir, "labels"),
-                             training=fold(F.col("doc_id"), 5) != 0)
-    return without_keys(docs, scores.where("score >= 0.5"), "doc_id")
+                             training=fold(F.col("doc_id"), 5) != 0, name=row_name())
+    return without_rows(docs, scores.where("score >= 0.5").select("doc_id"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each near-duplicate group."""
-    groups = simhash_groups(docs, shingle=4, radius=4)
-    return without_keys(docs, groups.where("doc_id <> component_id"), "doc_id")
+    groups = simhash_groups(docs.select(row_name().alias("doc_id"), "text"), shingle=4, radius=4)
+    return without_rows(docs, groups.where("doc_id <> component_id").select("doc_id"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,7 +47,7 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every piece of every document with its training sequence, place and text."""
-    return packed_texts(docs, pack_documents(docs))
+    return packed_texts(docs)
 
 
 STAGES = [
