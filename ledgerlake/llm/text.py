@@ -60,6 +60,7 @@ def row_name(key: str = "doc_id", text: str = "text") -> Column:
 
 
 def without_rows(docs: DataFrame, rejected: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose name is not in ``rejected``, a table of one column."""
-    gone = rejected.toDF("name").distinct()
+    """The rows of ``docs`` whose name is not in ``rejected``, a table of one column. It is
+    stored first: where it is small enough to broadcast, the texts are not shuffled."""
+    gone = stored(rejected.toDF("name").distinct(), "rejected")
     return docs.join(gone, row_name(key, text) == gone["name"], "left_anti")
