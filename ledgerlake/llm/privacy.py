@@ -146,15 +146,17 @@ def in_unlike_contexts(pairs: DataFrame, near: DataFrame) -> DataFrame:
     sides = F.concat(*[F.slice(side, 1, NEAR_WORDS) for side in ("before", "after")])
     around = (near.select("value", words.alias("words"), F.explode(F.array_distinct(sides)).alias("term"))
               .join(pairs.select("value", "term"), ["value", "term"])
-              .select("value", "term", F.array_remove("words", F.col("term")).alias("around")).distinct())
+              .select("value", "term", F.array_remove("words", F.col("term")).alias("around"))
+              .where(F.size("around") > 0).distinct())
     around = stored(around, "contexts")
+    fullest = F.max_by("around", F.struct(F.size("around"), "around"))
     alike = lambda a, b: 2 * F.size(F.array_intersect(a, b)) >= F.least(F.size(a), F.size(b))
-    chosen = around.groupBy("value", "term").agg(F.array(F.min("around")).alias("chosen"))
+    chosen = around.groupBy("value", "term").agg(F.array(fullest).alias("chosen"))
     for _ in range(CONTEXTS - 1):
         unlike = around.join(chosen, ["value", "term"]).where(
             ~F.exists("chosen", lambda c: alike(c, F.col("around"))))
         chosen = unlike.groupBy("value", "term").agg(
-            F.concat(F.first("chosen"), F.array(F.min("around"))).alias("chosen"))
+            F.concat(F.first("chosen"), F.array(fullest)).alias("chosen"))
     return pairs.join(chosen.select("value", "term"), ["value", "term"])
 
 
