@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import date_key, supplier_name_key
-from ..operators import insert_new_keys, stored_lookup, with_sequence_ids
+from ..operators import stored_lookup, with_sequence_ids
 from ..schemas import MONEY, SUM_MONEY, WAREHOUSE_SCHEMAS
 from ..session import reclaimed_scratch
 from ..sources import KeyedTable, overwrite_table, read_table
@@ -110,8 +110,7 @@ class PurchaseWarehouse:
         before = {name: self.read(name).count() for name in names}
         updates = unseen_messages(messages, self.register)
         days = updates.select(F.try_to_date("fechaProv", "yyyy-MM-dd").alias("d")).where("d is not null")
-        added = {"d_tiempo": self._append(insert_new_keys(
-            W.calendar_rows(days.distinct()), self.read("d_tiempo"), "id_fecha"), "d_tiempo")}
+        added = {"d_tiempo": self._append(W.new_calendar_rows(days, self.read("d_tiempo")), "d_tiempo")}
         pairs = updates.select("nitProv", "razonSocialProv").dropna().distinct()
         added["d_proveedor"] = self._append(new_suppliers(pairs, self.read("d_proveedor")), "d_proveedor")
         changes = stored_lookup(invoice_changes(updates, points_of_sale, W.supplier_key_map(
