@@ -39,3 +39,20 @@ def test_calendar_hashes_days_instead_of_sorting_them(spark, capsys):
     calendar.explain()
     assert "SortAggregate" not in capsys.readouterr().out
     assert sorted((r.id_fecha, r.nombre_mes) for r in calendar.collect()) == [(20240506, "May"), (20240507, "May")]
+
+
+def test_ledger_totals_and_daily_sales_spread_their_rows(spark, monkeypatch, capsys):
+    monkeypatch.setattr(spread, "ROWS_PER_TASK", 2)
+    day = dt.date(2024, 5, 6)
+    wh = Warehouse(Tables(spark, ventaestandar=[{"idventa": k, "fechaCliente": day, "importeTotal": Decimal(k)}
+                                                for k in range(9)]))
+    wh.sales_daily.explain()
+    assert "REPARTITION_BY_NUM" in capsys.readouterr().out
+    assert [r.total_ventas for r in wh.sales_daily.collect()] == [36]
+    amounts = ["total_ventas", "total_compras", "monto_iva", "monto_it", "total_impuestos_apagar"]
+    ledger = spark.range(9).select(F.lit("A").alias("empresa"), F.lit(2024).alias("anio"), F.lit("May").alias("nombre_mes"),
+                                   *[F.col("id").cast("decimal(18,5)").alias(c) for c in amounts])
+    totals = analysis.fiscal_ledger_by_company_month(ledger, 9)
+    totals.explain()
+    assert "REPARTITION_BY_NUM" in capsys.readouterr().out
+    assert [(r.rows, r.monto_it) for r in totals.collect()] == [(9, 36)]
