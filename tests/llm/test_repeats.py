@@ -2,6 +2,8 @@
 
 import random
 
+import numpy as np
+
 from ledgerlake.llm.bwt import repeated_prefixes
 from ledgerlake.llm import repeats
 
@@ -49,5 +51,17 @@ def test_merged_transforms_find_all_repeated_prefixes():
     assert key(blocks.values()) == key(s for s in places.values() if len(s) > 1)
 
 
+def test_only_suffixes_that_lead_to_full_prefixes_are_merged(monkeypatch):
+    rng = random.Random(5)
+    strings = [rng.randbytes(103) for _ in range(50)] * 2
+    sizes, argsort = [], np.argsort
+    monkeypatch.setattr(np, "argsort", lambda a, **options: sizes.append(len(a)) or argsort(a, **options))
+    found = repeated_prefixes(strings, 100)[0]
+    monkeypatch.undo()
+    # Each string has four prefixes. All suffixes are sorted once, then the prefixes twice a round.
+    assert len(found) == 400
+    assert sum(sizes) <= 100 * 105 + 400 * (2 * 50 + 1)
+
+
 def test_without_repeats_of_no_rows(spark):
     assert repeats.without_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
